@@ -121,15 +121,18 @@ def _hourly_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.kpi_hourly(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
 
 
-def _built_store(spark: SparkSession, tables_dir: str, purpose: str) -> Store:
-    """A store holding the facts of both readings tables and the KPI tables built from them."""
-    store = _store(spark, purpose)
+def build_history(spark: SparkSession, tables_dir: str, store: Store) -> Store:
+    """Load both readings tables as the history load and build the KPI tables from them."""
     for feed in (RADIO, RF):
         load_readings(readings(spark, tables_dir, feed), feed, store, HISTORY_LOAD)
     refresh_days(store)
     return store
 
 
+def _built_store(spark: SparkSession, tables_dir: str, purpose: str) -> Store:
+    return build_history(spark, tables_dir, _store(spark, purpose))
+
+
 def kpi_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the hourly (and daily) KPI tables from both readings tables; return hourly."""
     return _built_store(spark, tables_dir, "kpi").kpis("hourly").select(*KPI_COLUMNS)
