@@ -41,9 +41,17 @@ def body_lines(body: Column | str = "body") -> Column:
     return F.split(F.regexp_replace(body, "^" + BYTE_ORDER_MARK, ""), LINE_BREAK)
 
 
+# The first line of a body: after an optional byte-order mark, up to the first CR or LF.
+FIRST_LINE = "^" + BYTE_ORDER_MARK + "?([^\r\n]*)"
+
+
 def header_fields(body: Column | str = "body") -> Column:
-    """The header line of a body split on every ','."""
-    return F.split(F.get(body_lines(body), 0), ",")
+    """The header line of a body split on every ','.
+
+    Only the first line is matched, so the cost does not grow with the body.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    return F.split(F.regexp_extract(body, FIRST_LINE, 1), ",")
 
 
 def _required(feed_col: Column) -> Column:
@@ -101,15 +109,17 @@ def accepted(deliveries: DataFrame, feed: Feed | None = None) -> DataFrame:
 def data_lines(files: DataFrame) -> DataFrame:
     """Non-empty data lines of the given files with the file's header fields.
 
-    The header is split once per file; then the file's lines are exploded.
-    ``line_no`` counts every line from 1 (the header), empty ones included.
+    The header and the line array are computed once per file, in a
+    projection below the explode; the body itself is not carried into the
+    exploded rows.  ``line_no`` counts every line from 1 (the header), empty
+    ones included.
     """
     per_file = files.select(
         "file_id",
         "feed",
         header_fields("body").alias("header"),
-        F.posexplode(body_lines("body")).alias("_idx", "line"),
-    )
+        body_lines("body").alias("_lines"),
+    ).select("file_id", "feed", "header", F.posexplode("_lines").alias("_idx", "line"))
     return per_file.filter((F.col("_idx") > 0) & (F.col("line") != "")).select(
         "file_id",
         "feed",

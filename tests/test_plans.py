@@ -76,3 +76,13 @@ def test_refresh_reads_only_touched_days(spark, tiny_tables, work_dir):
     pruned.collect()
     text = plan_text(pruned)
     assert "dynamicpruning" in text.lower() or "PartitionFilters: [isnotnull(event_date" in text
+
+
+def test_file_lines_do_not_carry_the_body(spark, tiny_tables):
+    """The explode keeps only per-file fields; re-reading the body per line would grow with the square of its size."""
+    from linkkpi.sources.inbox import accepted, data_lines
+    from linkkpi.sources.tables import deliveries
+
+    text = plan_text(data_lines(accepted(deliveries(spark, tiny_tables))))
+    generate = next(line for line in text.splitlines() if "Generate posexplode" in line)
+    assert "body#" not in generate
