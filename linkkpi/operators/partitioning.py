@@ -1,0 +1,33 @@
+"""Spreading small inputs over the cluster before per-row work."""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_names = itertools.count()
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` over all cores, when it has under half as many partitions.
+
+    A large table arrives in far more splits than there are cores and is
+    returned unchanged, so this adds no shuffle at scale.  A small input
+    packed into a few Parquet row groups (or one stream micro-batch of a few
+    files) would otherwise run its whole per-row transform in a few tasks.
+    ``keys`` should be a unique lineage key, such as (source file, line
+    number): hashing it spreads rows evenly, whatever the skew of the data
+    columns, and gives the same partitions when a lost task is recomputed.
+
+    The optimizer pushes filters through a repartition, which would move a
+    feed's row classification back into the few scan tasks.  An observed row
+    count right after the exchange stops that (filters do not cross it) while
+    column pruning still reaches the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    name = f"spread_rows_{next(_names)}"
+    return df.repartition(cores, *keys).observe(name, F.count(F.lit(1)).alias("rows"))
