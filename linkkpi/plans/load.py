@@ -66,23 +66,29 @@ def line_counts(classified: DataFrame, feed: Feed) -> DataFrame:
 def mark_repeats(deliveries: DataFrame, earlier_names: DataFrame | None, skip_repeats: bool) -> DataFrame:
     """Add ``repeat``: the name had an earlier delivery, in this set or among ``earlier_names``.
 
-    Within the set, deliveries of a name are ordered by arrival, then id.  A
-    name is delivered a handful of times at most, so the window's groups stay
-    small.  With ``skip_repeats`` a repeated delivery gets status 'skipped'.
+    Within the set, deliveries of a name are ordered by arrival, then id.  The
+    ordering runs over ids, names and times only, so a name delivered many
+    times costs one task a sort of small rows, never of file bodies; the flag
+    then joins back on the delivery id, which is unique, so the bodies are
+    shuffled evenly.  With ``skip_repeats`` a repeated delivery gets status
+    'skipped'.
     """
     order = Window.partitionBy("file_name").orderBy("arrived_at", "file_id")
-    marked = deliveries.withColumn("_copy_no", F.row_number().over(order))
+    copies = deliveries.select(
+        "file_id", "file_name", (F.row_number().over(order) > 1).alias("_later_copy")
+    )
     if earlier_names is not None:
         seen = earlier_names.select("file_name").distinct().withColumn("_seen", F.lit(True))
-        marked = marked.join(seen, "file_name", "left")
+        copies = copies.join(seen, "file_name", "left")
     else:
-        marked = marked.withColumn("_seen", F.lit(None).cast("boolean"))
-    marked = marked.withColumn("repeat", (F.col("_copy_no") > 1) | F.coalesce(F.col("_seen"), F.lit(False)))
+        copies = copies.withColumn("_seen", F.lit(None).cast("boolean"))
+    flags = copies.select("file_id", (F.col("_later_copy") | F.coalesce(F.col("_seen"), F.lit(False))).alias("repeat"))
+    marked = deliveries.join(flags, "file_id", "left")
     if skip_repeats:
         marked = marked.withColumn(
             "status", F.when(F.col("repeat"), F.lit("skipped")).otherwise(F.col("status"))
         )
-    return marked.drop("_copy_no", "_seen")
+    return marked
 
 
 def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_repeats: bool = False) -> DataFrame:
