@@ -143,3 +143,37 @@ def kpi_records(rolled: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"},
     )
     return rolled.select("DateTime_Key", "NeAlias", record.alias("record"))
+
+
+def unpaired_facts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
+    """Per day, element and feed: fact rows, and how many have no partner in the other feed.
+
+    A fact's partner is a fact of the other feed with equal time, element,
+    slot and port, exactly the pairing the KPIs are built from; these counts
+    show where KPIs are missing readings.  A fact with a NULL key never
+    pairs: such rows are counted apart rather than sent into the join, where
+    they would all hash to one partition.  The other side contributes its
+    distinct keys only, and the counts aggregate partially before they
+    shuffle on (day, element).
+    """
+    keys = list(JOIN_KEYS)
+    complete = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        complete = complete & F.col(k).isNotNull()
+
+    def side(facts: DataFrame, other: DataFrame, feed: str) -> DataFrame:
+        mine = facts.select(*keys)
+        partners = other.select(*keys).filter(complete).distinct().withColumn("_paired", F.lit(True))
+        paired = mine.filter(complete).join(partners, keys, "left")
+        lone = mine.filter(~complete).withColumn("_paired", F.lit(None).cast("boolean"))
+        return (
+            paired.unionByName(lone)
+            .groupBy(F.to_date("DateTime_Key").alias("event_date"), "NeAlias")
+            .agg(
+                F.count(F.lit(1)).alias("fact_rows"),
+                F.count(F.when(F.col("_paired").isNull(), 1)).alias("unpaired_rows"),
+            )
+            .select("event_date", "NeAlias", F.lit(feed).alias("feed"), "fact_rows", "unpaired_rows")
+        )
+
+    return side(radio_facts, rf_facts, "radio").unionByName(side(rf_facts, radio_facts, "rf"))

@@ -236,6 +236,19 @@ FRESH_HOURLY_BY_TYPE_SQL = f"{_JOINED}, kpis AS ({kpi_select('joined', 'hour')})
 FRESH_DAILY_BY_ALIAS_SQL = f"{_JOINED}, kpis AS ({kpi_select('joined', 'day')}) {rollup_select('kpis', 'NeAlias')}"
 FRESH_DAILY_BY_TYPE_SQL = f"{_JOINED}, kpis AS ({kpi_select('joined', 'day')}) {rollup_select('kpis', 'NeType')}"
 
+def _unpaired_side(facts: str, other: str, feed: str) -> str:
+    return f"""SELECT CAST(f.DateTime_Key AS DATE) AS event_date, f.NeAlias, '{feed}' AS feed,
+       count(*) AS fact_rows, count_if(k.DateTime_Key IS NULL) AS unpaired_rows
+FROM {facts} f LEFT JOIN (SELECT DISTINCT DateTime_Key, NeAlias, Slot, Port FROM {other}) k
+  ON f.DateTime_Key = k.DateTime_Key AND f.NeAlias = k.NeAlias AND f.Slot = k.Slot AND f.Port = k.Port
+GROUP BY 1, 2, 3"""
+
+
+UNPAIRED_FACTS_SQL = (
+    f"WITH {HISTORY_CHAINS} {_unpaired_side('radio_facts', 'rf_facts', 'radio')} "
+    f"UNION ALL {_unpaired_side('rf_facts', 'radio_facts', 'rf')}"
+)
+
 # -- legacy KPI stores ----------------------------------------------------------------------
 
 HOURLY_BY_ALIAS_SQL = rollup_select("agg_slot_hourly", "NeAlias")

@@ -117,6 +117,11 @@ def link_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.link_join(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
 
 
+def unpaired_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, element and feed, the fact rows that found no partner in the other feed."""
+    return kpi_ops.unpaired_facts(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
+
+
 def _hourly_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.kpi_hourly(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
 
