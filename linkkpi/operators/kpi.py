@@ -14,7 +14,7 @@ greatest hourly deviation would be wrong).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS
@@ -177,3 +177,35 @@ def unpaired_facts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
         )
 
     return side(radio_facts, rf_facts, "radio").unionByName(side(rf_facts, radio_facts, "rf"))
+
+
+def ne_type_conflicts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
+    """Types that only one feed gives an element, in hours when both feeds report that element.
+
+    KPI rows take NeType from the RF side, so an RF type the radio feed never
+    reports for that element and hour makes a KPI row under a type of its
+    own.  One row per (hour, element, type, feed) with the feed's fact rows
+    of that type.  Counting is a partial aggregation per (hour, element,
+    type); whether the other feed reports in that hour is a window over those
+    aggregated rows, one per type, so no group grows with the data.
+    """
+    hour = hour_start("DateTime_Key").alias("DateTime_Key")
+    both = rf_facts.select(hour, "NeAlias", "NeType", F.lit(1).alias("_rf"), F.lit(0).alias("_radio")).unionByName(
+        radio_facts.select(hour, "NeAlias", "NeType", F.lit(0).alias("_rf"), F.lit(1).alias("_radio"))
+    )
+    per_type = both.groupBy("DateTime_Key", "NeAlias", "NeType").agg(
+        F.sum("_rf").alias("rf_rows"), F.sum("_radio").alias("radio_rows")
+    )
+    element_hour = Window.partitionBy("DateTime_Key", "NeAlias")
+    flagged = per_type.select(
+        "*",
+        F.sum("rf_rows").over(element_hour).alias("_rf_hour"),
+        F.sum("radio_rows").over(element_hour).alias("_radio_hour"),
+    ).filter((F.col("_rf_hour") > 0) & (F.col("_radio_hour") > 0))
+    rf_only = flagged.filter(F.col("radio_rows") == 0).select(
+        "DateTime_Key", "NeAlias", "NeType", F.lit("rf").alias("feed"), F.col("rf_rows").alias("rows")
+    )
+    radio_only = flagged.filter(F.col("rf_rows") == 0).select(
+        "DateTime_Key", "NeAlias", "NeType", F.lit("radio").alias("feed"), F.col("radio_rows").alias("rows")
+    )
+    return rf_only.unionByName(radio_only)

@@ -249,6 +249,21 @@ UNPAIRED_FACTS_SQL = (
     f"UNION ALL {_unpaired_side('rf_facts', 'radio_facts', 'rf')}"
 )
 
+NE_TYPE_CONFLICTS_SQL = f"""WITH {HISTORY_CHAINS},
+per_type AS (
+    SELECT DateTime_Key, NeAlias, NeType, sum(rf) AS rf_rows, sum(radio) AS radio_rows FROM (
+        SELECT date_trunc('hour', DateTime_Key) AS DateTime_Key, NeAlias, NeType, 1 AS rf, 0 AS radio FROM rf_facts
+        UNION ALL
+        SELECT date_trunc('hour', DateTime_Key), NeAlias, NeType, 0, 1 FROM radio_facts
+    ) GROUP BY 1, 2, 3
+), both_feeds AS (
+    SELECT DateTime_Key, NeAlias FROM per_type GROUP BY 1, 2 HAVING sum(rf_rows) > 0 AND sum(radio_rows) > 0
+)
+SELECT p.DateTime_Key, p.NeAlias, p.NeType, CASE WHEN p.radio_rows = 0 THEN 'rf' ELSE 'radio' END AS feed,
+       CAST(CASE WHEN p.radio_rows = 0 THEN p.rf_rows ELSE p.radio_rows END AS BIGINT) AS "rows"
+FROM per_type p JOIN both_feeds b ON p.DateTime_Key = b.DateTime_Key AND p.NeAlias = b.NeAlias
+WHERE p.rf_rows = 0 OR p.radio_rows = 0"""
+
 # -- legacy KPI stores ----------------------------------------------------------------------
 
 HOURLY_BY_ALIAS_SQL = rollup_select("agg_slot_hourly", "NeAlias")

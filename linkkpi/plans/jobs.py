@@ -122,6 +122,11 @@ def unpaired_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.unpaired_facts(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
 
 
+def ne_type_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Types only one feed gives an element, in hours when both feeds report it."""
+    return kpi_ops.ne_type_conflicts(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
+
+
 def _hourly_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.kpi_hourly(_facts_in_flight(spark, tables_dir, RF), _facts_in_flight(spark, tables_dir, RADIO))
 
