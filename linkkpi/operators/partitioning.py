@@ -25,6 +25,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     feed's row classification back into the few scan tasks.  An observed row
     count right after the exchange stops that (filters do not cross it) while
     column pruning still reaches the scan.
+
+    Call it on a scan, a micro-batch or a cached frame.  The partition count
+    of a plan with shuffles is known only once its shuffle stages have run,
+    so asking for it would run them early.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 > cores:
