@@ -150,33 +150,35 @@ def unpaired_facts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
 
     A fact's partner is a fact of the other feed with equal time, element,
     slot and port, exactly the pairing the KPIs are built from; these counts
-    show where KPIs are missing readings.  A fact with a NULL key never
-    pairs: such rows are counted apart rather than sent into the join, where
-    they would all hash to one partition.  The other side contributes its
-    distinct keys only, and the counts aggregate partially before they
-    shuffle on (day, element).
+    show where KPIs are missing readings.  A key with a NULL part never
+    pairs.  Both feeds' rows are counted per join key in one aggregation
+    (partial counts before the shuffle, so no key is hot), each feed read
+    once; the per-key counts then roll up to (day, element).
     """
     keys = list(JOIN_KEYS)
     complete = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
         complete = complete & F.col(k).isNotNull()
-
-    def side(facts: DataFrame, other: DataFrame, feed: str) -> DataFrame:
-        mine = facts.select(*keys)
-        partners = other.select(*keys).filter(complete).distinct().withColumn("_paired", F.lit(True))
-        paired = mine.filter(complete).join(partners, keys, "left")
-        lone = mine.filter(~complete).withColumn("_paired", F.lit(None).cast("boolean"))
-        return (
-            paired.unionByName(lone)
-            .groupBy(F.to_date("DateTime_Key").alias("event_date"), "NeAlias")
-            .agg(
-                F.count(F.lit(1)).alias("fact_rows"),
-                F.count(F.when(F.col("_paired").isNull(), 1)).alias("unpaired_rows"),
+    both = rf_facts.select(*keys, F.lit(1).alias("_rf"), F.lit(0).alias("_radio")).unionByName(
+        radio_facts.select(*keys, F.lit(0).alias("_rf"), F.lit(1).alias("_radio"))
+    )
+    per_key = both.groupBy(*keys).agg(F.sum("_rf").alias("_rf_rows"), F.sum("_radio").alias("_radio_rows"))
+    paired = complete & (F.col("_rf_rows") > 0) & (F.col("_radio_rows") > 0)
+    per_feed = per_key.select(
+        F.to_date("DateTime_Key").alias("event_date"),
+        "NeAlias",
+        F.explode(
+            F.array(
+                F.struct(F.lit("radio").alias("feed"), F.col("_radio_rows").alias("rows")),
+                F.struct(F.lit("rf").alias("feed"), F.col("_rf_rows").alias("rows")),
             )
-            .select("event_date", "NeAlias", F.lit(feed).alias("feed"), "fact_rows", "unpaired_rows")
-        )
-
-    return side(radio_facts, rf_facts, "radio").unionByName(side(rf_facts, radio_facts, "rf"))
+        ).alias("_side"),
+        paired.alias("_paired"),
+    ).filter(F.col("_side.rows") > 0)
+    return per_feed.groupBy("event_date", "NeAlias", F.col("_side.feed").alias("feed")).agg(
+        F.sum("_side.rows").cast("bigint").alias("fact_rows"),
+        F.coalesce(F.sum(F.when(~F.col("_paired"), F.col("_side.rows"))), F.lit(0)).cast("bigint").alias("unpaired_rows"),
+    )
 
 
 def ne_type_conflicts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
