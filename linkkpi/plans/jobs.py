@@ -19,7 +19,7 @@ from linkkpi.operators import kpi as kpi_ops
 from linkkpi.operators import legacy, reports
 from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
-from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings
+from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, run_together
 from linkkpi.plans.refresh import days_of_load, kpis_on_days, refresh_days
 from linkkpi.session import new_work_dir
 from linkkpi.sinks.export import read_staging_csv, staging_lines, write_json_lines, write_staging_csv
@@ -133,8 +133,12 @@ def _hourly_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_history(spark: SparkSession, tables_dir: str, store: Store) -> Store:
     """Load both readings tables as the history load and build the KPI tables from them."""
-    for feed in (RADIO, RF):
-        load_readings(readings(spark, tables_dir, feed, spread_rows=True), feed, store, HISTORY_LOAD)
+    run_together(
+        *[
+            (lambda f=feed: load_readings(readings(spark, tables_dir, f, spread_rows=True), f, store, HISTORY_LOAD))
+            for feed in (RADIO, RF)
+        ]
+    )
     refresh_days(store)
     return store
 
@@ -303,8 +307,12 @@ def kpi_hourly_append_mode_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Legacy-style snapshots: after the history load and after the inbox load, append the
     recomputed hourly KPIs of the days each touched.  Returns every stored snapshot with its load."""
     store = _store(spark, "kpi-append")
-    for feed in (RADIO, RF):
-        load_readings(readings(spark, tables_dir, feed, spread_rows=True), feed, store, HISTORY_LOAD)
+    run_together(
+        *[
+            (lambda f=feed: load_readings(readings(spark, tables_dir, f, spread_rows=True), f, store, HISTORY_LOAD))
+            for feed in (RADIO, RF)
+        ]
+    )
     refresh_days(store, days_of_load(store, HISTORY_LOAD), mode="append", load_id=HISTORY_LOAD)
     load_deliveries(deliveries(spark, tables_dir), store, INBOX_LOAD)
     refresh_days(store, days_of_load(store, INBOX_LOAD), mode="append", load_id=INBOX_LOAD)

@@ -14,7 +14,9 @@ it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
+from pyspark import InheritableThread, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,42 @@ READING_LINEAGE = ("source_file", "line_no")
 LINE_LINEAGE = ("file_id", "line_no")
 
 
+def run_together(*actions: Callable[[], object]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    A small load leaves most cores idle in each of its jobs, so its writes
+    overlap instead.  The threads inherit the caller's job-local properties
+    (job group, scheduler pool, stream batch).  Each write replaces only its
+    own load's partitions, so after a failure the whole load can simply run
+    again; the first error is raised once every write has finished.
+    """
+    if len(actions) == 1:
+        actions[0]()
+        return
+    errors: list[BaseException] = []
+
+    def guarded(action: Callable[[], object]) -> None:
+        try:
+            action()
+        except BaseException as err:
+            errors.append(err)
+
+    threads = [InheritableThread(target=guarded, args=(action,)) for action in actions]
+    for thread in threads:
+        thread.start()
+    for thread in threads:
+        thread.join()
+    if errors:
+        raise errors[0]
+
+
 def load_readings(readings: DataFrame, feed: Feed, store: Store, load_id: str) -> None:
     """Append a landed readings table's facts and quarantine its rejected rows."""
     classified = classify(readings, feed)
-    store.write_facts(facts(classified, feed, READING_LINEAGE), feed, load_id)
-    store.write_reading_rejects(rejects(classified, feed), feed, load_id)
+    run_together(
+        lambda: store.write_facts(facts(classified, feed, READING_LINEAGE), feed, load_id),
+        lambda: store.write_reading_rejects(rejects(classified, feed), feed, load_id),
+    )
 
 
 def classified_lines(deliveries_with_status: DataFrame, feed: Feed) -> DataFrame:
@@ -107,18 +140,23 @@ def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_r
             feed.name: classified_lines(status, feed).persist(StorageLevel.MEMORY_AND_DISK) for feed in FEEDS
         }
         try:
-            for feed in FEEDS:
-                store.write_facts(facts(per_feed[feed.name], feed, ("file_id", "line_no")), feed, load_id)
             rejected_lines = line_rejects(per_feed[FEEDS[0].name], FEEDS[0])
             counts = line_counts(per_feed[FEEDS[0].name], FEEDS[0])
             for feed in FEEDS[1:]:
                 rejected_lines = rejected_lines.unionByName(line_rejects(per_feed[feed.name], feed))
                 counts = counts.unionByName(line_counts(per_feed[feed.name], feed))
-            store.write_line_rejects(rejected_lines, load_id)
-            store.write_file_rejects(
-                status.filter(F.col("status") == "rejected").select("file_id", "file_name", "feed", "missing"),
-                load_id,
+            rejected_files = status.filter(F.col("status") == "rejected").select(
+                "file_id", "file_name", "feed", "missing"
+            )
+            run_together(
+                *[
+                    (lambda f=feed: store.write_facts(facts(per_feed[f.name], f, ("file_id", "line_no")), f, load_id))
+                    for feed in FEEDS
+                ],
+                lambda: store.write_line_rejects(rejected_lines, load_id),
+                lambda: store.write_file_rejects(rejected_files, load_id),
             )
+            # The loads rows are the record that the load finished, so they are written last.
             loaded = F.col("status") == "loaded"
             report = status.join(counts, "file_id", "left").select(
                 "file_id",

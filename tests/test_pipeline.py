@@ -113,3 +113,29 @@ def test_awkward_files(spark, work_dir):
     assert [(r["file_id"], r["missing"]) for r in missing] == [(10, ["Time"])]
     rf = store.facts(RF).collect()
     assert [(r["Slot"], r["Port"], r["FarEndTID"]) for r in rf] == [("2", "1", None)]
+
+
+def test_concurrent_writes_all_run_and_failures_surface(spark):
+    import threading
+
+    import pytest
+
+    from linkkpi.plans.load import run_together
+
+    done = []
+    lock = threading.Lock()
+
+    def count(n):
+        spark.range(n).count()
+        with lock:
+            done.append(n)
+
+    run_together(lambda: count(10), lambda: count(20), lambda: count(30))
+    assert sorted(done) == [10, 20, 30]
+
+    def fail():
+        raise ValueError("write failed")
+
+    with pytest.raises(ValueError, match="write failed"):
+        run_together(lambda: count(40), fail)
+    assert 40 in done
