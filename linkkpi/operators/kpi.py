@@ -211,3 +211,26 @@ def ne_type_conflicts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
         "DateTime_Key", "NeAlias", "NeType", F.lit("radio").alias("feed"), F.col("radio_rows").alias("rows")
     )
     return rf_only.unionByName(radio_only)
+
+
+def stale_deviations(snapshots: DataFrame, current: DataFrame) -> DataFrame:
+    """KPI keys whose served deviation differs from the one all facts now give.
+
+    ``snapshots`` holds every stored snapshot of a KPI table kept in append
+    mode; the rollups serve the greatest stored deviation of a key, so a
+    deviation that fell as later data arrived stays served.  ``current`` is
+    the KPI table recomputed over all facts.  One row per key present in
+    both whose values differ (NULLs equal), with the number of snapshots
+    stored.  Both sides are one row per key after a partial aggregation, so
+    the join is one-to-one.
+    """
+    keys = ["DateTime_Key", "NeAlias", "NeType"]
+    served = snapshots.groupBy(*keys).agg(
+        F.max("RSL_Deviation").alias("served_deviation"), F.count(F.lit(1)).alias("snapshots")
+    )
+    now = current.select(*keys, F.col("RSL_Deviation").alias("current_deviation"))
+    return (
+        served.join(now, keys, "inner")
+        .filter(~F.col("served_deviation").eqNullSafe(F.col("current_deviation")))
+        .select(*keys, "served_deviation", "current_deviation", "snapshots")
+    )

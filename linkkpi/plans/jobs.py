@@ -303,9 +303,9 @@ def inbox_touched_days_daily_job(spark: SparkSession, tables_dir: str) -> DataFr
     return kpis_on_days(store, "daily", touched)
 
 
-def kpi_hourly_append_mode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legacy-style snapshots: after the history load and after the inbox load, append the
-    recomputed hourly KPIs of the days each touched.  Returns every stored snapshot with its load."""
+def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
+    """Legacy-style snapshots: after the history load and after the inbox load, the recomputed
+    hourly KPIs of the days each touched are appended."""
     store = _store(spark, "kpi-append")
     run_together(
         *[
@@ -316,4 +316,16 @@ def kpi_hourly_append_mode_job(spark: SparkSession, tables_dir: str) -> DataFram
     refresh_days(store, days_of_load(store, HISTORY_LOAD), mode="append", load_id=HISTORY_LOAD)
     load_deliveries(deliveries(spark, tables_dir), store, INBOX_LOAD)
     refresh_days(store, days_of_load(store, INBOX_LOAD), mode="append", load_id=INBOX_LOAD)
-    return store.kpis("hourly", snapshots=True).select(*KPI_COLUMNS, "load_id")
+    return store
+
+
+def kpi_hourly_append_mode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored hourly snapshot with its load, after the history load and the inbox load."""
+    return _append_mode_store(spark, tables_dir).kpis("hourly", snapshots=True).select(*KPI_COLUMNS, "load_id")
+
+
+def stale_deviation_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly keys whose deviation, as append mode serves it, differs from the one over all facts."""
+    store = _append_mode_store(spark, tables_dir)
+    current = kpi_ops.kpi_hourly(store.facts(RF), store.facts(RADIO))
+    return kpi_ops.stale_deviations(store.kpis("hourly", snapshots=True), current)
