@@ -11,27 +11,20 @@ def repeat_files(deliveries: DataFrame) -> DataFrame:
 
     Deliveries of a name are ordered by arrival, then id.  ``copy_no`` is the
     1-based position in that order (so at least 2 here), ``first_file_id``
-    the earliest delivery and ``same_body`` whether the body is exactly the
-    earliest one's.  The window sorts only ids and times; bodies are fetched
-    by id for the repeats alone, so large files are never sorted.
+    the earliest delivery and ``same_body`` whether the body equals the
+    earliest one's, compared by SHA-256 digest.  The digest is taken where
+    the files are read, so the window sorts only ids, times and digests and
+    no body crosses the network.
     """
     order = Window.partitionBy("file_name").orderBy("arrived_at", "file_id")
-    ranked = deliveries.select(
-        "file_id",
-        "file_name",
-        F.row_number().over(order).cast("int").alias("copy_no"),
-        F.first("file_id").over(order).alias("first_file_id"),
-    ).filter(F.col("copy_no") > 1)
-    bodies = deliveries.select("file_id", "body")
-    first_bodies = bodies.select(F.col("file_id").alias("first_file_id"), F.col("body").alias("_first_body"))
+    narrow = deliveries.select("file_id", "file_name", "arrived_at", F.sha2("body", 256).alias("_digest"))
     return (
-        ranked.join(bodies, "file_id")
-        .join(first_bodies, "first_file_id")
-        .select(
+        narrow.select(
             "file_id",
             "file_name",
-            "first_file_id",
-            "copy_no",
-            (F.col("body") == F.col("_first_body")).alias("same_body"),
+            F.first("file_id").over(order).alias("first_file_id"),
+            F.row_number().over(order).cast("int").alias("copy_no"),
+            (F.col("_digest") == F.first("_digest").over(order)).alias("same_body"),
         )
+        .filter(F.col("copy_no") > 1)
     )
