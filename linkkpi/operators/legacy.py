@@ -44,11 +44,12 @@ def migrate(hourly_store: DataFrame, daily_store: DataFrame) -> DataFrame:
 def snapshot_conflicts(hourly_store: DataFrame, daily_store: DataFrame) -> DataFrame:
     """KPI keys holding two or more differing snapshots, with copies, versions and deviation spread.
 
-    The rows are shuffled once on the key; counting versions (distinct value
-    triples, NULLs equal) and copies then happens within each key's
-    partition, with no second exchange.
+    Versions (distinct value triples, NULLs equal) are counted first, with
+    partial counts before the shuffle, so any number of identical copies of
+    one snapshot collapses where it is read; the per-key totals then
+    aggregate the far fewer version rows.
     """
-    rows = _with_grain(hourly_store, daily_store).repartition(*KEY)
+    rows = _with_grain(hourly_store, daily_store)
     versions = rows.groupBy(*KEY, *VERSION).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy(*KEY).agg(
         F.sum("_copies").cast("bigint").alias("copies"),
