@@ -51,10 +51,19 @@ def _fact_line(feed: Feed) -> Column:
 
 
 def latest_loaded(deliveries: DataFrame) -> DataFrame:
-    """For each file name, its latest delivery that loads (latest arrival, then largest id)."""
-    order = Window.partitionBy("file_name").orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
+    """For each file name, its latest delivery that loads (latest arrival, then largest id).
+
+    The choice is an aggregation over names, times and ids (partial before
+    the shuffle, so a name delivered many times costs nothing extra); the
+    chosen deliveries are then picked by their unique id.
+    """
     loaded = with_status(deliveries).filter(F.col("status") == "loaded")
-    return loaded.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") == 1).drop("_rank")
+    latest = (
+        loaded.groupBy("file_name")
+        .agg(F.max(F.struct("arrived_at", "file_id")).alias("_latest"))
+        .select(F.col("_latest.file_id").alias("file_id"))
+    )
+    return loaded.join(latest, "file_id", "left_semi")
 
 
 def staging_lines(deliveries: DataFrame) -> DataFrame:
