@@ -9,6 +9,8 @@ from linkkpi.session import new_work_dir
 
 # ASCII white space as a Java and Python character class body.
 SPACE = r"\x20\x09-\x0D"
+# Most bytes sent to a Python worker at once; a single longer row is sent alone.
+BATCH_BYTES = 4 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -16,6 +18,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def python_batches(df: DataFrame) -> DataFrame:
+    """``df``, with the session's Arrow batches limited to BATCH_BYTES.
+
+    Texts vary widely in length, so a number of rows doesn't bound the memory of
+    a Python worker; a number of bytes does.  Operators call this on what they
+    hand to Python.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to a new folder in the cluster's shared folder, and read from there.
 

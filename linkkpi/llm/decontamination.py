@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import saved, table
+from linkkpi.llm.common import python_batches, saved, table
 
 # Edits allowed in a copy, as a share of the item's words.
 MAX_EDITS = 0.2
@@ -186,7 +186,7 @@ def find_copies(
     equal items all match.  A document whose text is null has no copies.
     """
     schema = "doc_id long, item_id long, edits int, start_word long, words int"
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    texts = python_batches(docs).select("doc_id", "text").where("text IS NOT NULL")
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(benchmark, block_items):
         index = ItemIndex(block, min(STEPS, len(block[0][1])))

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import table, text_or_empty
+from linkkpi.llm.common import python_batches, table, text_or_empty
 
 BUCKETS = 1 << 15
 NONE = BUCKETS
@@ -33,7 +33,7 @@ TEXTS_PER_LANGUAGE = 1000
 # Share of well labelled texts that rejection may cost.
 REJECTED_SHARE = 0.001
 UNDETERMINED = "und"
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +159,7 @@ def learn(labelled: DataFrame, *, texts_per_language: int = TEXTS_PER_LANGUAGE)
     hash of the text, so reruns agree.  Only its subword counts reach the
     driver: at most ``BUCKETS`` entries a text, however long.
     """
-    labelled = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = python_batches(labelled).select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return train([])
@@ -199,7 +199,7 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score``, and ``rejected``: undetermined, or too unsure by the calibration."""
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < model.reject_below)
     return (
-        docs.select("doc_id", identify(text_or_empty(), model).alias("found"))
+        python_batches(docs).select("doc_id", identify(text_or_empty(), model).alias("found"))
         .select("doc_id", "found.*")
         .withColumn("rejected", rejected)
     )

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import table, text_or_empty
+from linkkpi.llm.common import python_batches, table, text_or_empty
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "number")
@@ -166,7 +166,7 @@ def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def learn(docs: DataFrame) -> np.ndarray | None:
     """Classifier weights from the votes on all candidates of ``docs``; None if there are none."""
-    texts = docs.select("text").where(F.col("text").rlike("[0-9]"))
+    texts = python_batches(docs).select("text").where(F.col("text").rlike("[0-9]"))
     rows = texts.mapInPandas(_votes, "votes array<int>, features array<int>").groupBy("votes", "features").count().collect()
     if not rows:
         return None

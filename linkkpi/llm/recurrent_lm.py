@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import SPACE, lower_ascii, saved, table, text_or_empty
+from linkkpi.llm.common import SPACE, lower_ascii, python_batches, saved, table, text_or_empty
 
 # Words that workers hold in memory; longer ones than LONGEST_WORD bytes are not among them.
 HEAD_WORDS, LONGEST_WORD = 1 << 15, 64
@@ -365,6 +365,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     score (by the model), both base-10 logarithms.  A null text counts as empty.
     Without training texts, every token is unknown and base_score is 0.
     """
+    docs = python_batches(docs)
     training = docs.where(~held_out)
     counts = saved(count_words(training), "word-counts")
     vocabulary = build_vocabulary(counts)

@@ -18,11 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import SPACE, lower_ascii, saved, table, text_or_empty
+from linkkpi.llm.common import SPACE, lower_ascii, python_batches, saved, table, text_or_empty
 from linkkpi.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -56,16 +56,19 @@ def majority_bits(hashes: np.ndarray) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def _fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        prints = [majority_bits(h) for h in batch["hashes"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, dtype="int64")})
+        lists = batch.column("hashes")
+        hashes, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+        prints = [majority_bits(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": pa.array(prints, pa.int64())})
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id and fingerprint (as a signed 64-bit number); null and wordless texts have fingerprint 0."""
     hashes = shingle_hashes(lower_ascii(text_or_empty()), shingle_words)
-    return docs.select("doc_id", hashes.alias("hashes")).mapInPandas(_fold, "doc_id long, fingerprint long")
+    rows = python_batches(docs.select(F.col("doc_id").cast("long"), hashes.alias("hashes")))
+    return rows.mapInArrow(_fold, "doc_id long, fingerprint long")
 
 
 def _ball(fingerprint: Column, max_bits: int, segments: int) -> Column:

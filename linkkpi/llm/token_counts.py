@@ -25,13 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import table, text_or_empty
+from linkkpi.llm.common import python_batches, table, text_or_empty
 
 LIMIT = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CHUNK = 256
 # Characters handled at once, and distinct pieces remembered by a worker.
-BATCH_CHARS, KNOWN_PIECES = 1 << 21, 1 << 19
+BATCH_CHARS, KNOWN_PIECES = 1 << 20, 1 << 19
 
 # Character classes.  GLUE is a space before a visible character, which begins
 # that character's piece; LONE is other white space there, a piece of its own.
@@ -209,7 +209,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, limit: int = LIMIT) ->
     """
     n_tokens = F.pandas_udf(_counter(tokenizer_path), "long")
     text = text_or_empty()
-    return docs.select(
+    return python_batches(docs).select(
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), n_tokens(text).alias("n_tokens")
     ).withColumn("over_limit", F.col("n_tokens") > limit)
 
