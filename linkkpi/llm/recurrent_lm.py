@@ -36,10 +36,10 @@ STATE, WINDOW, ROUNDS = 16, 16, 3
 RATE = 0.1
 # Training cuts sequences here; scoring never does.
 TRAIN_WORDS = 512
-BATCH_TOKENS = 1 << 22
+BATCH_TOKENS = 1 << 20
 MOST_LANES = 1024
 # The model reads all of each training text, and learns from one window in so many.
-LEARN_EVERY = 4
+LEARN_EVERY = 2
 SMOOTH = 0.1
 END = b""
 
