@@ -330,9 +330,19 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
-    """The most frequent words of bounded length reach the driver; of the others, only totals."""
+    """The most frequent words of bounded length, at most HEAD_WORDS, reach the driver; of the others, only totals.
+
+    Words are taken by steps of frequency, from a small histogram, so no task ranks all words.
+    """
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    head = counts.where(F.octet_length("word") <= LONGEST_WORD).orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()
+    short = counts.where(F.octet_length("word") <= LONGEST_WORD).withColumn("step", F.floor(16 * F.log2("n")))
+    steps, taken = [], 0
+    for step, size in sorted(map(tuple, short.groupBy("step").count().collect()), reverse=True):
+        taken += size
+        if taken > HEAD_WORDS:
+            break
+        steps.append(step)
+    head = sorted(short.where(F.col("step") >= min(steps)).collect(), key=lambda r: (-r["n"], r["word"])) if steps else []
     words = [r["word"].encode() for r in head]
     return Vocabulary(words, np.array([r["n"] for r in head], dtype=float), int(tokens), int(distinct))
 
