@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Measurement times are exactly 'YYYY-MM-DD HH:MM:SS'; anything else is unparsable.
-TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# '\z' is the very end: '$' would also match before a final line break.
+TIME_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A measure is an optionally signed decimal number such as -47.3.
-DECIMAL_LAYOUT = r"^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_LAYOUT = r"^[+-]?[0-9]+([.][0-9]+)?\z"
 
 
 def _c(col: Column | str) -> Column:

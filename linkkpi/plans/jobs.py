@@ -36,7 +36,7 @@ def _store(spark: SparkSession, purpose: str) -> Store:
 
 
 def _facts_in_flight(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    return facts(classify(readings(spark, tables_dir, feed, spread_rows=True), feed), feed)
+    return facts(classify(readings(spark, tables_dir, feed), feed), feed)
 
 
 # -- per-value reports over the readings tables ---------------------------------
@@ -83,7 +83,7 @@ def rf_slot_port_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fact_load(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     store = _store(spark, f"{feed.name}-fact-load")
-    load_readings(readings(spark, tables_dir, feed, spread_rows=True), feed, store, HISTORY_LOAD)
+    load_readings(readings(spark, tables_dir, feed), feed, store, HISTORY_LOAD)
     return store.facts(feed).select(*feed.fact_columns)
 
 
@@ -98,15 +98,15 @@ def rf_fact_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def radio_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rejects(classify(readings(spark, tables_dir, RADIO, spread_rows=True), RADIO), RADIO)
+    return rejects(classify(readings(spark, tables_dir, RADIO), RADIO), RADIO)
 
 
 def rf_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rejects(classify(readings(spark, tables_dir, RF, spread_rows=True), RF), RF)
+    return rejects(classify(readings(spark, tables_dir, RF), RF), RF)
 
 
 def load_row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    per_feed = [row_counts(classify(readings(spark, tables_dir, f, spread_rows=True), f), f) for f in (RADIO, RF)]
+    per_feed = [row_counts(classify(readings(spark, tables_dir, f), f), f) for f in (RADIO, RF)]
     return per_feed[0].unionByName(per_feed[1])
 
 
@@ -135,7 +135,7 @@ def build_history(spark: SparkSession, tables_dir: str, store: Store) -> Store:
     """Load both readings tables as the history load and build the KPI tables from them."""
     run_together(
         *[
-            (lambda f=feed: load_readings(readings(spark, tables_dir, f, spread_rows=True), f, store, HISTORY_LOAD))
+            (lambda f=feed: load_readings(readings(spark, tables_dir, f), f, store, HISTORY_LOAD))
             for feed in (RADIO, RF)
         ]
     )
@@ -309,7 +309,7 @@ def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
     store = _store(spark, "kpi-append")
     run_together(
         *[
-            (lambda f=feed: load_readings(readings(spark, tables_dir, f, spread_rows=True), f, store, HISTORY_LOAD))
+            (lambda f=feed: load_readings(readings(spark, tables_dir, f), f, store, HISTORY_LOAD))
             for feed in (RADIO, RF)
         ]
     )

@@ -7,9 +7,8 @@ feeds' facts, the rejected lines and files, and one audit row per delivery.
 The streaming ingest calls ``load_deliveries`` once per micro-batch; a batch
 load calls it once for everything.
 
-Every write goes to partitions named by ``load_id`` with dynamic overwrite,
-so running a load again under the same id replaces it rather than adding to
-it.
+Every load writes to folders of its own, named by ``load_id``, so running it
+again under the same id replaces all it wrote before.
 """
 
 from __future__ import annotations

@@ -9,6 +9,8 @@ lateness is accepted; there is no watermark.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,21 @@ def days_of_load(store: Store, load_id: str) -> DataFrame:
     return radio.unionByName(rf).distinct()
 
 
+def load_and_refresh(store: Store, load_id: str, load: Callable[[], object], *, mode: str = "replace") -> None:
+    """Run ``load``, which writes load ``load_id``, and refresh every day it touches.
+
+    If the load was there before, its earlier days are refreshed too: a
+    corrected file may no longer hold them.
+    """
+    earlier = days_of_load(store, load_id).collect()  # at most the days of the calendar
+    load()
+    days = days_of_load(store, load_id)
+    if earlier:
+        days = days.union(store.spark.createDataFrame(earlier, "event_date date")).distinct()
+    if not days.isEmpty():
+        refresh_days(store, days, mode=mode, load_id=load_id)
+
+
 def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
     # One row per calendar day: the day list is bounded by the span of the
     # data (a few thousand rows at most), so broadcasting it is safe, and the
@@ -47,11 +64,11 @@ def refresh_days(store: Store, days: DataFrame | None = None, *, mode: str = "re
         radio, rf = _on_days(radio, days), _on_days(rf, days)
     hourly = kpi_hourly(rf, radio)
     if mode == "replace":
-        store.replace_kpi_days(hourly, "hourly")
+        store.replace_kpi_days(hourly, "hourly", days)
         written = store.kpis("hourly")
         if days is not None:
             written = _on_days(written, days)
-        store.replace_kpi_days(kpi_daily_from_hourly(written.select(*KPI_COLUMNS)), "daily")
+        store.replace_kpi_days(kpi_daily_from_hourly(written.select(*KPI_COLUMNS)), "daily", days)
     else:
         store.append_kpi_snapshot(hourly, "hourly", load_id)
         written = store.kpis("hourly", snapshots=True).filter(F.col("load_id") == load_id)

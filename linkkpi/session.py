@@ -41,13 +41,16 @@ def configure(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local test run) is a fresh local folder created and registered.
+    Read from ``spark.checkpoint.dir``.  Only when a local session names none
+    is a fresh local folder created and registered.  On a cluster that is an
+    error, as each executor would write to a disk that no other can read.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="linkkpi-")
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

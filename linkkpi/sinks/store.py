@@ -2,19 +2,18 @@
 
 Layout under one root folder (a path on the cluster's shared file system):
 
-* ``radio_facts``, ``rf_facts`` -- partitioned by ``event_date`` then
-  ``load_id``.  Every load writes its own partitions with dynamic partition
-  overwrite, so loading again under the same ``load_id`` (a replayed stream
-  batch) replaces that load instead of duplicating it, and a KPI refresh
-  reads only the days it needs.
+* ``radio_facts``, ``rf_facts`` -- each load has a folder of its own
+  (``load_id``), partitioned by ``event_date``.  Loading again under the same
+  ``load_id`` (a corrected file, a replayed stream batch) replaces all that the
+  load wrote before, and a KPI refresh reads only the days it needs.
 * ``radio_rejects``, ``rf_rejects`` (rows of landed readings),
   ``line_rejects`` (lines of delivered files), ``file_rejects`` (delivered
   files whose header lacks a required column) and ``loads`` (one row per
-  delivery) -- partitioned by ``load_id``.
+  delivery) -- a folder for each load, replaced in the same way.
 * ``kpi_hourly``, ``kpi_daily`` -- partitioned by ``event_date``; a refresh
-  replaces exactly the days it recomputed.  In append mode they are also
-  partitioned by ``load_id`` and every load adds a snapshot, as the legacy
-  store did.
+  replaces exactly the days it recomputed.
+* ``kpi_hourly_snapshots``, ``kpi_daily_snapshots`` -- what append mode adds, as
+  the legacy store did: a folder for each load, partitioned by ``event_date``.
 
 Readers pass an explicit schema, so no footer is opened for inference and a
 table that does not exist yet reads as empty.  A Parquet partition overwrite
@@ -25,6 +24,7 @@ missing or half-written while it is replaced.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +63,6 @@ LOAD_SCHEMA = (
     "data_lines bigint, rejected_rows bigint, fact_rows bigint, repeat boolean, load_id string"
 )
 
-FACT_PARTITIONS = ("event_date", "load_id")
-
 
 def _struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
@@ -97,58 +95,65 @@ class Store:
         return self.read("rf_facts", RF_FACT_SCHEMA)
 
     def kpis(self, grain: str, snapshots: bool = False) -> DataFrame:
-        return self.read(f"kpi_{grain}", KPI_SNAPSHOT_SCHEMA if snapshots else KPI_SCHEMA)
+        """The current KPI rows; with ``snapshots`` also every snapshot, each with its ``load_id`` (NULL if current)."""
+        # a day that was recomputed and has no KPIs is stored as one row without a time
+        current = self.read(f"kpi_{grain}", KPI_SCHEMA).filter(F.col("DateTime_Key").isNotNull())
+        if not snapshots:
+            return current
+        stored = self.read(f"kpi_{grain}_snapshots", KPI_SNAPSHOT_SCHEMA)
+        return stored.unionByName(current.withColumn("load_id", F.lit(None).cast("string")))
 
     def loads(self) -> DataFrame:
         return self.read("loads", LOAD_SCHEMA)
 
     # -- writing -------------------------------------------------------------
 
-    def _write(self, df: DataFrame, table: str, schema: str, partitions: tuple[str, ...]) -> None:
-        """Write ``df`` in the table's column order, replacing only the partitions it holds."""
-        columns = [f.name for f in _struct(schema).fields]
-        (
-            df.select(*columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(self.path(table))
-        )
+    def _write_load(self, df: DataFrame, table: str, schema: str, load_id: str, by_day: bool = False) -> None:
+        """Write one load's rows in the table's column order, in place of all rows of that load."""
+        columns = [f.name for f in _struct(schema).fields if f.name != "load_id"]
+        writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if by_day:
+            writer = writer.partitionBy("event_date")
+        writer.parquet(f"{self.path(table)}/load_id={quote(load_id, safe='')}")
 
     def write_facts(self, facts: DataFrame, feed: Feed, load_id: str) -> None:
         """Store one load's fact rows (any lineage columns they lack are NULL)."""
         schema = RADIO_FACT_SCHEMA if feed is RADIO else RF_FACT_SCHEMA
         table = "radio_facts" if feed is RADIO else "rf_facts"
-        df = facts.withColumn("event_date", event_date("DateTime_Key")).withColumn("load_id", F.lit(load_id))
+        df = facts.withColumn("event_date", event_date("DateTime_Key"))
         for field in _struct(schema).fields:
             if field.name not in df.columns:
                 df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
-        self._write(df, table, schema, FACT_PARTITIONS)
+        self._write_load(df, table, schema, load_id, by_day=True)
 
     def write_reading_rejects(self, rejected: DataFrame, feed: Feed, load_id: str) -> None:
         schema = RADIO_REJECT_SCHEMA if feed is RADIO else RF_REJECT_SCHEMA
-        table = "radio_rejects" if feed is RADIO else "rf_rejects"
-        self._write(rejected.withColumn("load_id", F.lit(load_id)), table, schema, ("load_id",))
+        self._write_load(rejected, "radio_rejects" if feed is RADIO else "rf_rejects", schema, load_id)
 
     def write_line_rejects(self, rejected: DataFrame, load_id: str) -> None:
-        self._write(rejected.withColumn("load_id", F.lit(load_id)), "line_rejects", LINE_REJECT_SCHEMA, ("load_id",))
+        self._write_load(rejected, "line_rejects", LINE_REJECT_SCHEMA, load_id)
 
     def write_file_rejects(self, rejected: DataFrame, load_id: str) -> None:
-        self._write(rejected.withColumn("load_id", F.lit(load_id)), "file_rejects", FILE_REJECT_SCHEMA, ("load_id",))
+        self._write_load(rejected, "file_rejects", FILE_REJECT_SCHEMA, load_id)
 
     def write_loads(self, report: DataFrame, load_id: str) -> None:
-        self._write(report.withColumn("load_id", F.lit(load_id)), "loads", LOAD_SCHEMA, ("load_id",))
+        self._write_load(report, "loads", LOAD_SCHEMA, load_id)
 
-    def replace_kpi_days(self, kpis: DataFrame, grain: str) -> None:
-        """Replace the days present in ``kpis`` in the ``grain`` KPI table; other days stay."""
+    def replace_kpi_days(self, kpis: DataFrame, grain: str, days: DataFrame | None = None) -> None:
+        """Replace the days present in ``kpis``, and all of ``days``, in the ``grain`` KPI table; other days stay."""
         df = kpis.select(*KPI_COLUMNS).withColumn("event_date", event_date("DateTime_Key"))
-        self._write(df, f"kpi_{grain}", KPI_SCHEMA, ("event_date",))
+        if days is not None:
+            df = df.unionByName(days.select("event_date").distinct(), allowMissingColumns=True)
+        (
+            # a day's rows come from many tasks; together they make few files
+            df.hint("rebalance", "event_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date")
+            .parquet(self.path(f"kpi_{grain}"))
+        )
 
     def append_kpi_snapshot(self, kpis: DataFrame, grain: str, load_id: str) -> None:
         """Add ``kpis`` as load ``load_id``'s snapshot; earlier snapshots stay served."""
-        df = (
-            kpis.select(*KPI_COLUMNS)
-            .withColumn("event_date", event_date("DateTime_Key"))
-            .withColumn("load_id", F.lit(load_id))
-        )
-        self._write(df, f"kpi_{grain}", KPI_SNAPSHOT_SCHEMA, ("event_date", "load_id"))
+        df = kpis.select(*KPI_COLUMNS).withColumn("event_date", event_date("DateTime_Key"))
+        self._write_load(df, f"kpi_{grain}_snapshots", KPI_SNAPSHOT_SCHEMA, load_id, by_day=True)

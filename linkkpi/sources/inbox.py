@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkkpi.feeds import FEEDS, RADIO, RF, Feed
-from linkkpi.operators.partitioning import spread
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, body string"
 
@@ -112,9 +111,8 @@ def data_lines(files: DataFrame) -> DataFrame:
 
     The header and the line array are computed once per file, in a
     projection below the explode; the body itself is not carried into the
-    exploded rows.  When the files come in fewer partitions than there are
-    cores, the lines are spread over all of them.  ``line_no`` counts every line from 1 (the header), empty
-    ones included.
+    exploded rows.  ``line_no`` counts every line from 1 (the header), empty ones
+    included.
     """
     per_file = files.select(
         "file_id",
@@ -125,8 +123,7 @@ def data_lines(files: DataFrame) -> DataFrame:
     lines = per_file.filter((F.col("_idx") > 0) & (F.col("line") != "")).select(
         "file_id", "feed", (F.col("_idx") + 1).cast("int").alias("line_no"), "line", "header"
     )
-    # A few files can hold many lines: the parsing that follows is spread by line.
-    return spread(lines, "file_id", "line_no").withColumn("fields", F.split("line", ","))
+    return lines.withColumn("fields", F.split("line", ","))
 
 
 def scan(deliveries: DataFrame) -> DataFrame:

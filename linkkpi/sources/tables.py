@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkkpi.feeds import RADIO, RF, Feed
-from linkkpi.operators.partitioning import spread
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
 
 LEGACY_KPI_SCHEMA = (
@@ -37,16 +36,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def readings(spark: SparkSession, tables_dir: str, feed: Feed, *, spread_rows: bool = False) -> DataFrame:
-    """Landed readings of ``feed``.
-
-    ``spread_rows`` is for callers that run the per-row feed transform: the
-    rows are then spread over all cores if the table arrives in fewer splits
-    (see ``spread``).  Reports over one or two columns read without it, so
-    their scan stays pruned to those columns.
-    """
-    df = read_table(spark, tables_dir, "radio_readings" if feed is RADIO else "rf_readings")
-    return spread(df, "source_file", "line_no") if spread_rows else df
+def readings(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
+    """Landed readings of ``feed``."""
+    return read_table(spark, tables_dir, "radio_readings" if feed is RADIO else "rf_readings")
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from linkkpi.plans.load import load_deliveries
-from linkkpi.plans.refresh import days_of_load, refresh_days
+from linkkpi.plans.refresh import load_and_refresh
 from linkkpi.sinks.store import Store
 
 
@@ -42,11 +42,9 @@ def load_id_for(checkpoint: str, batch_id: int) -> str:
 def process_batch(batch: DataFrame, batch_id: int, store: Store, checkpoint: str, kpi_mode: str = "replace") -> None:
     """Load one micro-batch of deliveries and refresh the KPI days it touched."""
     load_id = load_id_for(checkpoint, batch_id)
-    load_deliveries(batch, store, load_id, skip_repeats=True)
-    days = days_of_load(store, load_id)
-    if days.isEmpty():
-        return
-    refresh_days(store, days, mode=kpi_mode, load_id=load_id)
+    load_and_refresh(
+        store, load_id, lambda: load_deliveries(batch, store, load_id, skip_repeats=True), mode=kpi_mode
+    )
 
 
 def start_ingest(

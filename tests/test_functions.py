@@ -138,3 +138,24 @@ def test_decimal_layout(spark):
     values = ["-47.3", "47", "+1.5", "-0.0", "1.", ".5", "1e3", "N/A", "", " -1.0", None]
     got = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v string").select(is_decimal(F.col("v"))).collect()]
     assert got == [True, True, True, True, False, False, False, False, False, False, False]
+
+
+def test_text_with_a_trailing_line_break_is_not_parsed(spark):
+    from linkkpi.functions.keys import datetime_key, measure
+
+    rows = [("2020-03-12 00:15:00" + end, "-47.3" + end) for end in ("\n", "\r", "\r\n", "")]
+    found = spark.createDataFrame(rows, "t string, m string").select(datetime_key("t"), measure("m")).collect()
+    assert [tuple(v is None for v in r) for r in found] == [(True, True)] * 3 + [(False, False)]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    import pytest
+
+    from linkkpi.session import shared_dir
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)

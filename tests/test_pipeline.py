@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
 from linkkpi.operators.kpi import rollup
 from linkkpi.plans.load import load_deliveries
-from linkkpi.plans.refresh import days_of_load, refresh_days
+from linkkpi.plans.refresh import days_of_load, load_and_refresh, refresh_days
 from linkkpi.sinks.store import Store
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
 from tests import feeds_fixture as fx
 
 
+KPI_DDL = "DateTime_Key timestamp_ntz, NeAlias string, NeType string, RFInputPower double, MaxRxLevel double, RSL_Deviation double"
+
+
 def _deliveries(spark, rows):
     return spark.createDataFrame(rows, DELIVERY_SCHEMA)
 
@@ -139,3 +142,32 @@ def test_concurrent_writes_all_run_and_failures_surface(spark):
     with pytest.raises(ValueError, match="write failed"):
         run_together(lambda: count(40), fail)
     assert 40 in done
+
+
+def test_reload_replaces_all_that_the_load_wrote(spark, work_dir):
+    store = Store(spark, work_dir)
+
+    def load(rows):
+        load_and_refresh(store, "day", lambda: load_deliveries(_deliveries(spark, rows), store, "day"))
+
+    # the first delivery wrongly dates everything a day later, and holds a line that is cut short
+    wrong = [(i, name, at, body.replace("2020-03-12", "2020-03-13") + "cut,short\n") for i, name, at, body in fx.FIRST]
+    load(wrong)
+    assert {k[0].day for k in _kpi_map(store.kpis("hourly"))} == {13}
+    assert store.read("line_rejects", "reason string").filter("reason = 'field_count'").count() == 2
+    load(fx.FIRST)
+    assert store.facts(RADIO).count() == 5 and store.facts(RF).count() == 5
+    assert store.read("line_rejects", "reason string").filter("reason = 'field_count'").count() == 0
+    assert _kpi_map(store.kpis("hourly")) == fx.HOURLY
+    assert _kpi_map(store.kpis("daily")) == fx.DAILY
+
+
+def test_replaced_days_and_snapshots_share_a_store(spark, work_dir):
+    store = Store(spark, work_dir)
+    legacy = spark.createDataFrame([(dt.datetime(2019, 1, 1), "NE0", "T1", -40.0, -41.0, 1.0)], KPI_DDL)
+    store.append_kpi_snapshot(legacy, "hourly", "legacy")
+    _load(spark, store, fx.FIRST, "first")
+    _load(spark, store, fx.LATE, "late", mode="append")
+    assert _kpi_map(store.kpis("hourly")) == fx.HOURLY
+    loads = {r["load_id"] for r in store.kpis("hourly", snapshots=True).select("load_id").collect()}
+    assert loads == {None, "legacy", "late"}

@@ -88,23 +88,17 @@ def test_file_lines_do_not_carry_the_body(spark, tiny_tables):
     assert "body#" not in generate
 
 
-def test_spread_leaves_a_large_input_alone(spark):
-    from linkkpi.operators.partitioning import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide, "id") is wide
-
-
-def test_spread_keeps_row_filters_after_the_exchange(spark, tiny_tables):
-    """On a one-split table the rows are spread first; the classification runs on all cores."""
-    from linkkpi.operators.partitioning import spread
-    from linkkpi.sources.tables import read_table
-
-    table = read_table(spark, tiny_tables, "radio_readings").coalesce(1)
-    spread_rows = spread(table, "source_file", "line_no")
-    assert spread_rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    plan = facts(classify(spread_rows, RADIO), RADIO)._jdf.queryExecution().optimizedPlan().toString()
-    below_exchange = plan[plan.index("RepartitionByExpression"):]
-    assert "RLIKE" not in below_exchange and "RLIKE" in plan
-    assert spread_rows.count() == table.count()
+
+
+def test_building_a_frame_starts_no_job(spark, tiny_tables):
+    """Transforms only declare their plan; the caller's action runs it."""
+    from linkkpi.sources.inbox import accepted, data_lines
+    from linkkpi.sources.tables import deliveries
+
+    spark.sparkContext.setJobGroup("declare-only", "no job may start")
+    try:
+        jobs.link_join_job(spark, tiny_tables)
+        data_lines(accepted(deliveries(spark, tiny_tables)))
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("declare-only")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
