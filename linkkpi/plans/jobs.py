@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF, Feed
 from linkkpi.operators import kpi as kpi_ops
-from linkkpi.operators import legacy, reports
+from linkkpi.operators import legacy, network, reports
 from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
 from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, run_together
@@ -181,6 +181,44 @@ def fresh_daily_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi_ops.rollup(kpi_ops.kpi_daily_from_hourly(_hourly_in_flight(spark, tables_dir)), "NeType")
 
 
+# -- the state of the network ----------------------------------------------------------
+
+
+def missing_feed_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter hours for which a source delivered no file of a feed, over landed and delivered files."""
+    names = deliveries(spark, tables_dir).select("file_name")
+    for feed in (RADIO, RF):
+        names = names.union(readings(spark, tables_dir, feed).select("source_file"))
+    return network.missing_feed_files(names)
+
+
+def link_outages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each radio link's outages; failures that the KPIs leave out count too."""
+    return network.link_outages(readings(spark, tables_dir, RADIO))
+
+
+def element_register_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of an element's alias in either feed, with the element it names."""
+    columns = ("NeAlias", "NeType", "Time")
+    both = readings(spark, tables_dir, RADIO).select(*columns).union(readings(spark, tables_dir, RF).select(*columns))
+    return network.element_register(both)
+
+
+def network_islands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which elements hang together through radio links."""
+    return network.network_islands(_facts_in_flight(spark, tables_dir, RADIO), element_register_job(spark, tables_dir))
+
+
+def deviation_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each element's daily deviation drifts over the days."""
+    return network.deviation_trend(kpi_ops.kpi_daily_from_hourly(_hourly_in_flight(spark, tables_dir)))
+
+
+def fade_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each slot's received level fades below its usual level."""
+    return network.fade_profile(_facts_in_flight(spark, tables_dir, RADIO))
+
+
 # -- the legacy KPI stores -------------------------------------------------------------
 
 

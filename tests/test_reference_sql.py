@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkkpi.operators import network_sql
 from linkkpi.operators import reference_sql as readings_sql
 from linkkpi.plans import jobs
 from linkkpi.plans import reference_sql as refresh_sql
@@ -14,7 +15,7 @@ from tests import oracle
 
 
 def _pairs():
-    for module in (readings_sql, inbox_sql, refresh_sql):
+    for module in (readings_sql, inbox_sql, refresh_sql, network_sql):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and name.isupper():
                 query = name[: -len("_SQL")].lower()
