@@ -1,12 +1,10 @@
-"""Helpers shared by the corpus operators: tables, words, and intermediate results."""
+"""Helpers shared by the corpus operators: tables, words, and batches for Python."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.session import new_work_dir
-
 # ASCII white space as a Java and Python character class body.
 SPACE = r"\x20\x09-\x0D"
 # Most bytes sent to a Python worker at once; a single longer row is sent alone.
@@ -29,17 +27,6 @@ def python_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to a new folder in the cluster's shared folder, and read from there.
-
-    This cuts the lineage and keeps a result that several steps use.  It
-    survives lost executors, as all of them can read the shared folder.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 

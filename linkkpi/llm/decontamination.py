@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import python_batches, saved, table
+from linkkpi.llm.common import python_batches, table
+from linkkpi.session import saved
 
 # Edits allowed in a copy, as a share of the item's words.
 MAX_EDITS = 0.2

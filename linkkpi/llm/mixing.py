@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import SPACE, saved, table, word_count
+from linkkpi.llm.common import SPACE, table, word_count
+from linkkpi.session import saved
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5

@@ -26,7 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import SPACE, lower_ascii, python_batches, saved, table, text_or_empty
+from linkkpi.llm.common import SPACE, lower_ascii, python_batches, table, text_or_empty
+from linkkpi.session import saved
 
 # Words that workers hold in memory; longer ones than LONGEST_WORD bytes are not among them.
 HEAD_WORDS, LONGEST_WORD = 1 << 15, 64

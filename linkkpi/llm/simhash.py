@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkkpi.llm.common import SPACE, lower_ascii, python_batches, saved, table, text_or_empty
-from linkkpi.llm.components import components
+from linkkpi.llm.common import SPACE, lower_ascii, python_batches, table, text_or_empty
+from linkkpi.operators.components import components
+from linkkpi.session import saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

@@ -38,8 +38,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from linkkpi.llm.common import saved, table
+from linkkpi.llm.common import table
 from linkkpi.session import new_work_dir
+from linkkpi.session import saved
 
 # Column: name of its WARC header field.
 HEADERS = {
