@@ -39,8 +39,7 @@ from pyspark.sql.datasource import (
 )
 
 from linkkpi.llm.common import table
-from linkkpi.session import new_work_dir
-from linkkpi.session import saved
+from linkkpi.session import new_work_dir, saved
 
 # Column: name of its WARC header field.
 HEADERS = {
