@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS
+from linkkpi.operators.kpi import deviation
 
 KEY = ("grain", "DateTime_Key", "NeAlias", "NeType")
 VERSION = ("RFInputPower", "MaxRxLevel", "RSL_Deviation")
@@ -41,6 +42,20 @@ def migrate(hourly_store: DataFrame, daily_store: DataFrame) -> DataFrame:
     )
 
 
+def settled(hourly_store: DataFrame, daily_store: DataFrame) -> DataFrame:
+    """One correctly labelled row for each key of the legacy stores.
+
+    Each measure is the greatest of the key's snapshots, and the deviation is
+    computed from these two; stored deviations may be stale.
+    """
+    return (
+        migrate(hourly_store, daily_store)
+        .groupBy(*KEY)
+        .agg(F.max("RFInputPower").alias("RFInputPower"), F.max("MaxRxLevel").alias("MaxRxLevel"))
+        .withColumn("RSL_Deviation", deviation(F.col("MaxRxLevel"), F.col("RFInputPower")))
+    )
+
+
 def snapshot_conflicts(hourly_store: DataFrame, daily_store: DataFrame) -> DataFrame:
     """KPI keys holding two or more differing snapshots, with copies, versions and deviation spread.
 

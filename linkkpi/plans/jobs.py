@@ -20,7 +20,7 @@ from linkkpi.operators import legacy, network, reports
 from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
 from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, run_together
-from linkkpi.plans.refresh import days_of_load, kpis_on_days, refresh_days
+from linkkpi.plans.refresh import cut_over, days_of_load, kpis_on_days, refresh_days
 from linkkpi.session import new_work_dir
 from linkkpi.sinks.export import read_staging_csv, staging_lines, write_json_lines, write_staging_csv
 from linkkpi.sinks.store import Store
@@ -341,6 +341,13 @@ def inbox_touched_days_daily_job(spark: SparkSession, tables_dir: str) -> DataFr
     return kpis_on_days(store, "daily", touched)
 
 
+def kpi_store_cutover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the KPIs from all landed and delivered readings, and keep the legacy stores' rows for other days."""
+    store, _ = _history_plus_inbox(spark, tables_dir)
+    hourly, daily = (read_table(spark, tables_dir, f"agg_slot_{grain}") for grain in ("hourly", "daily"))
+    return cut_over(store, legacy.settled(hourly, daily))
+
+
 def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
     """Legacy-style snapshots: after the history load and after the inbox load, the recomputed
     hourly KPIs of the days each touched are appended."""

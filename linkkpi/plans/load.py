@@ -95,32 +95,26 @@ def line_counts(classified: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def mark_repeats(deliveries: DataFrame, earlier_names: DataFrame | None, skip_repeats: bool) -> DataFrame:
-    """Add ``repeat``: the name had an earlier delivery, in this set or among ``earlier_names``.
-
-    Within the set, deliveries of a name are ordered by arrival, then id.  The
-    ordering runs over ids, names and times only, so a name delivered many
-    times costs one task a sort of small rows, never of file bodies; the flag
-    then joins back on the delivery id, which is unique, so the bodies are
-    shuffled evenly.  With ``skip_repeats`` a repeated delivery gets status
-    'skipped'.
+def repeat_flags(deliveries: DataFrame, earlier_names: DataFrame) -> DataFrame:
+    """``file_id`` and ``repeat``: the name had an earlier delivery, in this set or among ``earlier_names``.
+
+    Within the set, deliveries of a name are ordered by arrival, then id.
+    Only ids, names and times are compared, so a name delivered many times
+    costs one task a sort of small rows, never of file bodies.
     """
     order = Window.partitionBy("file_name").orderBy("arrived_at", "file_id")
-    copies = deliveries.select(
-        "file_id", "file_name", (F.row_number().over(order) > 1).alias("_later_copy")
+    copies = deliveries.select("file_id", "file_name", (F.row_number().over(order) > 1).alias("_later_copy"))
+    seen = earlier_names.select("file_name").distinct().withColumn("_seen", F.lit(True))
+    return copies.join(seen, "file_name", "left").select(
+        "file_id", (F.col("_later_copy") | F.coalesce(F.col("_seen"), F.lit(False))).alias("repeat")
     )
-    if earlier_names is not None:
-        seen = earlier_names.select("file_name").distinct().withColumn("_seen", F.lit(True))
-        copies = copies.join(seen, "file_name", "left")
-    else:
-        copies = copies.withColumn("_seen", F.lit(None).cast("boolean"))
-    flags = copies.select("file_id", (F.col("_later_copy") | F.coalesce(F.col("_seen"), F.lit(False))).alias("repeat"))
-    marked = deliveries.join(flags, "file_id", "left")
-    if skip_repeats:
-        marked = marked.withColumn(
-            "status", F.when(F.col("repeat"), F.lit("skipped")).otherwise(F.col("status"))
-        )
-    return marked
+
+
+def _columns_to_write(classified: DataFrame, feed: Feed) -> DataFrame:
+    """What facts, rejects and counts need of classified lines; a line's text only if it is rejected."""
+    unused = [c for c in feed.reading_columns if c == feed.measure or c not in feed.fact_columns]
+    text = F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("line"))
+    return classified.withColumn("line", text).drop("header", "fields", "_line_reason", *unused)
 
 
 def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_repeats: bool = False) -> DataFrame:
@@ -133,10 +127,17 @@ def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_r
     otherwise every delivery loads and repeats are only flagged.
     """
     earlier = store.loads().filter(F.col("load_id") != load_id)
-    status = mark_repeats(with_status(deliveries), earlier, skip_repeats).persist(StorageLevel.MEMORY_AND_DISK)
+    files = with_status(deliveries)
+    flags = repeat_flags(deliveries, earlier)
+    # bodies stay out of what is kept and joined: each feed's lines are read from the deliveries once
+    status = kept = files.drop("body").join(flags, "file_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if skip_repeats:
+            status = status.withColumn("status", F.when(F.col("repeat"), F.lit("skipped")).otherwise(F.col("status")))
+            files = files.join(status.where("repeat").select("file_id"), "file_id", "left_anti")
         per_feed = {
-            feed.name: classified_lines(status, feed).persist(StorageLevel.MEMORY_AND_DISK) for feed in FEEDS
+            feed.name: _columns_to_write(classified_lines(files, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
+            for feed in FEEDS
         }
         try:
             rejected_lines = line_rejects(per_feed[FEEDS[0].name], FEEDS[0])
@@ -174,5 +175,5 @@ def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_r
             for df in per_feed.values():
                 df.unpersist()
     finally:
-        status.unpersist()
+        kept.unpersist()
     return store.loads().filter(F.col("load_id") == load_id).drop("load_id")

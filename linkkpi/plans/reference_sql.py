@@ -31,3 +31,16 @@ SELECT * FROM ({kpi_select('joined', 'hour')}) WHERE CAST(DateTime_Key AS DATE)
 
 INBOX_TOUCHED_DAYS_DAILY_SQL = f"""{_TOUCHED}
 SELECT * FROM ({kpi_select('joined', 'day')}) WHERE CAST(DateTime_Key AS DATE) IN (SELECT day FROM touched)"""
+
+KPI_STORE_CUTOVER_SQL = f"""{_TOUCHED},
+rebuilt AS (
+    SELECT 'hourly' AS grain, * FROM ({kpi_select('joined', 'hour')})
+    UNION ALL SELECT 'daily', * FROM ({kpi_select('joined', 'day')})
+), stored AS (
+    SELECT 'hourly' AS grain, * FROM agg_slot_hourly UNION ALL SELECT 'daily', * FROM agg_slot_daily
+)
+SELECT *, 'rebuilt' AS origin FROM rebuilt
+UNION ALL
+SELECT grain, DateTime_Key, NeAlias, NeType, max(MaxRxLevel), max(RFInputPower),
+       abs(max(RFInputPower)) - abs(max(MaxRxLevel)), 'legacy'
+FROM stored WHERE CAST(DateTime_Key AS DATE) NOT IN (SELECT CAST(DateTime_Key AS DATE) FROM rebuilt) GROUP BY ALL"""

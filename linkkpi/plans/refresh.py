@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
+from linkkpi.functions import event_date
 from linkkpi.operators.kpi import kpi_daily_from_hourly, kpi_hourly
 from linkkpi.sinks.store import Store
 
@@ -78,3 +79,25 @@ def refresh_days(store: Store, days: DataFrame | None = None, *, mode: str = "re
 def kpis_on_days(store: Store, grain: str, days: DataFrame) -> DataFrame:
     """The stored ``grain`` KPI rows of the given days."""
     return _on_days(store.kpis(grain), days).select(*KPI_COLUMNS)
+
+
+def cut_over(store: Store, legacy: DataFrame) -> DataFrame:
+    """Fill the days for which the store has no KPIs with ``legacy`` KPI rows; return both tables' rows.
+
+    ``legacy`` has ``grain`` and the KPI columns.  The result adds ``origin``: 'rebuilt' for days that the
+    store had, else 'legacy'.  A later refresh replaces a legacy day as it does any other.
+    """
+    days = store.kpis("hourly").select("event_date").distinct().collect()  # at most the days of the calendar
+    rebuilt = store.spark.createDataFrame(days, "event_date date")
+    missing = legacy.withColumn("event_date", event_date("DateTime_Key")).join(rebuilt, "event_date", "left_anti")
+    parts = []
+    for grain in ("hourly", "daily"):
+        store.replace_kpi_days(missing.where(F.col("grain") == grain), grain)
+        parts.append(store.kpis(grain).withColumn("grain", F.lit(grain)))
+    origin = F.when(F.col("_rebuilt"), F.lit("rebuilt")).otherwise(F.lit("legacy")).alias("origin")
+    return (
+        parts[0]
+        .unionByName(parts[1])
+        .join(rebuilt.withColumn("_rebuilt", F.lit(True)), "event_date", "left")
+        .select("grain", *KPI_COLUMNS, origin)
+    )

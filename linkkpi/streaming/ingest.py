@@ -39,12 +39,17 @@ def load_id_for(checkpoint: str, batch_id: int) -> str:
     return f"stream-{tag}-{batch_id:010d}"
 
 
-def process_batch(batch: DataFrame, batch_id: int, store: Store, checkpoint: str, kpi_mode: str = "replace") -> None:
-    """Load one micro-batch of deliveries and refresh the KPI days it touched."""
+def process_batch(batch: DataFrame, batch_id: int, store: Store, checkpoint: str, kpi_mode: str | None = "replace") -> None:
+    """Load one micro-batch of deliveries and, unless ``kpi_mode`` is None, refresh the KPI days it touched."""
     load_id = load_id_for(checkpoint, batch_id)
-    load_and_refresh(
-        store, load_id, lambda: load_deliveries(batch, store, load_id, skip_repeats=True), mode=kpi_mode
-    )
+
+    def load() -> None:
+        load_deliveries(batch, store, load_id, skip_repeats=True)
+
+    if kpi_mode:
+        load_and_refresh(store, load_id, load, mode=kpi_mode)
+    else:
+        load()
 
 
 def start_ingest(
@@ -52,7 +57,7 @@ def start_ingest(
     store: Store,
     checkpoint: str,
     *,
-    kpi_mode: str = "replace",
+    kpi_mode: str | None = "replace",
     available_now: bool = False,
     processing_time: str | None = None,
     query_name: str | None = None,
@@ -61,10 +66,11 @@ def start_ingest(
 
     ``available_now=True`` processes everything present and stops (a
     scheduled, finite run); otherwise the query runs continuously, every
-    ``processing_time`` if given.
+    ``processing_time`` if given.  With ``kpi_mode=None`` it only loads facts,
+    and the KPIs can be refreshed by a job of their own.
     """
-    if kpi_mode not in ("replace", "append"):
-        raise ValueError(f"kpi_mode must be 'replace' or 'append', not {kpi_mode!r}")
+    if kpi_mode not in ("replace", "append", None):
+        raise ValueError(f"kpi_mode must be 'replace', 'append' or None, not {kpi_mode!r}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, store, checkpoint, kpi_mode)
@@ -79,7 +85,7 @@ def start_ingest(
     return writer.start()
 
 
-def run_available(deliveries: DataFrame, store: Store, checkpoint: str, *, kpi_mode: str = "replace") -> None:
+def run_available(deliveries: DataFrame, store: Store, checkpoint: str, *, kpi_mode: str | None = "replace") -> None:
     """Process every delivery available now, then stop; re-raises a failed batch's error."""
     query = start_ingest(deliveries, store, checkpoint, kpi_mode=kpi_mode, available_now=True)
     query.awaitTermination()

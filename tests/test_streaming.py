@@ -11,7 +11,7 @@ from linkkpi.feeds import KPI_COLUMNS
 from linkkpi.plans.load import load_deliveries
 from linkkpi.plans.refresh import days_of_load, refresh_days
 from linkkpi.sinks.store import Store
-from linkkpi.sources.deliveries import delivery_record_stream, inbox_folder
+from linkkpi.sources.deliveries import delivery_record_stream, inbox_folder, inbox_folder_stream
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
 from linkkpi.streaming.ingest import run_available
 from tests import feeds_fixture as fx
@@ -94,3 +94,23 @@ def test_inbox_folder_reads_raw_files(spark, work_dir):
     assert sorted((r["file_name"], r["body"], r["has_id"]) for r in got) == sorted(
         (name, body, True) for _, name, _, body in fx.FIRST
     )
+
+
+def test_folder_of_raw_files_is_loaded_once_through_a_restart(spark, work_dir):
+    folder, store = f"{work_dir}/inbox", Store(spark, f"{work_dir}/store")
+    os.makedirs(folder)
+
+    def run(rows):
+        for _, name, _, body in rows:
+            with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+                fh.write(body)
+        run_available(inbox_folder_stream(spark, folder), store, f"{work_dir}/checkpoint", kpi_mode=None)
+
+    run(fx.FIRST)
+    run(fx.LATE)
+    loads = sorted((r["file_name"], r["status"]) for r in store.loads().collect())
+    assert loads == sorted((name, "loaded") for _, name, _, _ in fx.FIRST + fx.LATE)
+    assert store.kpis("hourly").count() == 0
+    refresh_days(store)
+    served = {(r[0], r[1], r[2]): r[4] for r in store.kpis("hourly").collect()}
+    assert served[(fx.H1, "NE1", "T1")] == -43.0
