@@ -93,6 +93,22 @@ def kpi_hourly(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
     )
 
 
+def with_pairs(hourly: DataFrame, rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
+    """Hourly KPI rows with ``pairs``, the number of ``link_join`` rows behind each.
+
+    Both sides are counted per join key first, so the pairs are never made.
+    """
+    keys = list(JOIN_KEYS)
+    radio = _keys_present(radio_facts).groupBy(*keys).agg(F.count(F.lit(1)).alias("_radio"))
+    rf = _keys_present(rf_facts).groupBy(*keys, "NeType").agg(F.count(F.lit(1)).alias("_rf"))
+    pairs = (
+        rf.join(radio, keys)
+        .groupBy(hour_start("DateTime_Key").alias("DateTime_Key"), "NeAlias", "NeType")
+        .agg(F.sum(F.col("_rf") * F.col("_radio")).alias("pairs"))
+    )
+    return hourly.join(pairs, ["DateTime_Key", "NeAlias", "NeType"])
+
+
 def kpi_daily_from_hourly(hourly: DataFrame) -> DataFrame:
     """Daily KPIs from correctly labelled hourly KPIs; the deviation is recomputed."""
     return _finish(

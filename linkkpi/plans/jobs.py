@@ -19,9 +19,9 @@ from linkkpi.operators import kpi as kpi_ops
 from linkkpi.operators import legacy, network, reports
 from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
-from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, run_together
-from linkkpi.plans.refresh import cut_over, days_of_load, kpis_on_days, refresh_days
-from linkkpi.session import new_work_dir
+from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, repeat_flags, run_together
+from linkkpi.plans.refresh import cut_over, days_of_load, kpis_on_days, load_corrections, refresh_days
+from linkkpi.session import new_work_dir, saved
 from linkkpi.sinks.export import read_staging_csv, staging_lines, write_json_lines, write_staging_csv
 from linkkpi.sinks.store import Store
 from linkkpi.sources import inbox
@@ -29,6 +29,7 @@ from linkkpi.sources.tables import deliveries, read_table, readings
 
 HISTORY_LOAD = "history"
 INBOX_LOAD = "inbox"
+REDELIVERED_LOAD = "redelivered"
 
 
 def _store(spark: SparkSession, purpose: str) -> Store:
@@ -348,6 +349,20 @@ def kpi_store_cutover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_over(store, legacy.settled(hourly, daily))
 
 
+def redelivery_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each file name's first delivery, then the repeated ones as corrections.
+
+    Returns the hourly KPIs over the facts then in place, with the number of reading pairs behind each.
+    """
+    store = _built_store(spark, tables_dir, "corrections")
+    arrived = deliveries(spark, tables_dir)
+    repeats = saved(repeat_flags(arrived, store.loads()).filter("repeat").select("file_id"), "repeats")
+    load_corrections(arrived.join(repeats, "file_id", "left_anti"), store, INBOX_LOAD)
+    load_corrections(arrived.join(repeats, "file_id", "left_semi"), store, REDELIVERED_LOAD)
+    hourly = store.kpis("hourly").select(*KPI_COLUMNS)
+    return kpi_ops.with_pairs(hourly, store.facts(RF), store.facts(RADIO))
+
+
 def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
     """Legacy-style snapshots: after the history load and after the inbox load, the recomputed
     hourly KPIs of the days each touched are appended."""

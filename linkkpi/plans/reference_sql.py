@@ -44,3 +44,21 @@ UNION ALL
 SELECT grain, DateTime_Key, NeAlias, NeType, max(MaxRxLevel), max(RFInputPower),
        abs(max(RFInputPower)) - abs(max(MaxRxLevel)), 'legacy'
 FROM stored WHERE CAST(DateTime_Key AS DATE) NOT IN (SELECT CAST(DateTime_Key AS DATE) FROM rebuilt) GROUP BY ALL"""
+
+
+REDELIVERY_CORRECTION_SQL = f"""WITH {HISTORY_CHAINS}, {INBOX_CHAINS},
+latest AS (
+    SELECT file_id FROM status WHERE status = 'loaded'
+    QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, file_id DESC) = 1
+),
+all_radio AS (
+    SELECT DateTime_Key, NeAlias, Slot, Port, MaxRxLevel_d FROM radio_facts
+    UNION ALL SELECT DateTime_Key, NeAlias, Slot, Port, MaxRxLevel_d FROM ir_facts JOIN latest USING (file_id)
+),
+all_rf AS (
+    SELECT DateTime_Key, NeAlias, NeType, Slot, Port, RFInputPower_d FROM rf_facts
+    UNION ALL SELECT DateTime_Key, NeAlias, NeType, Slot, Port, RFInputPower_d FROM irf_facts JOIN latest USING (file_id)
+), {link_join_cte('all_rf', 'all_radio')}
+SELECT k.*, p.pairs FROM ({kpi_select('joined', 'hour')}) k JOIN (
+    SELECT date_trunc('hour', DateTime_Key) AS DateTime_Key, NeAlias, NeType, count(*) AS pairs FROM joined GROUP BY ALL
+) p USING (DateTime_Key, NeAlias, NeType)"""

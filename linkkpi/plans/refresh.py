@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
 from linkkpi.functions import event_date
 from linkkpi.operators.kpi import kpi_daily_from_hourly, kpi_hourly
+from linkkpi.plans.load import load_deliveries
+from linkkpi.session import saved
 from linkkpi.sinks.store import Store
 
 
@@ -42,6 +44,39 @@ def load_and_refresh(store: Store, load_id: str, load: Callable[[], object], *,
         refresh_days(store, days, mode=mode, load_id=load_id)
 
 
+def superseded(store: Store, load_id: str) -> DataFrame:
+    """``load_id`` and ``file_id`` of loaded deliveries that a later one replaces, for the file names of one load.
+
+    Deliveries of a name are ordered by arrival, then id.  Of a delivery that was
+    loaded more than once, one load counts.
+    """
+    loaded = store.loads().filter(F.col("status") == "loaded")
+    names = loaded.filter(F.col("load_id") == load_id).select("file_name").distinct()
+    rank = F.struct("arrived_at", "file_id", "load_id")
+    copies = loaded.join(names, "file_name", "left_semi")
+    latest = copies.groupBy("file_name").agg(F.max(rank).alias("latest"))
+    return copies.join(latest, "file_name").filter(rank != F.col("latest")).select("load_id", "file_id")
+
+
+def load_corrections(deliveries: DataFrame, store: Store, load_id: str) -> None:
+    """Load deliveries, each in place of all that earlier deliveries of its file name left, and refresh the KPIs.
+
+    KPIs are refreshed for the days of the new and of the removed facts.  The
+    outcome does not depend on how deliveries are grouped into loads, and a load
+    that failed midway can run again.
+    """
+    earlier = days_of_load(store, load_id).union(store.corrected_days(load_id))
+    load_deliveries(deliveries, store, load_id)
+    gone = saved(superseded(store, load_id), "superseded")
+    for feed in (RADIO, RF):
+        earlier = earlier.union(store.facts(feed).join(gone, ["load_id", "file_id"], "left_semi").select("event_date"))
+    # at most the days of the calendar; noted in the store before the facts that name them are removed
+    days = store.spark.createDataFrame(earlier.distinct().collect(), "event_date date")
+    store.write_corrected_days(days, load_id)
+    store.remove_deliveries(gone)
+    refresh_days(store, days.union(days_of_load(store, load_id)).distinct())
+
+
 def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
     # One row per calendar day: the day list is bounded by the span of the
     # data (a few thousand rows at most), so broadcasting it is safe, and the

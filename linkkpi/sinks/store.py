@@ -10,6 +10,8 @@ Layout under one root folder (a path on the cluster's shared file system):
   ``line_rejects`` (lines of delivered files), ``file_rejects`` (delivered
   files whose header lacks a required column) and ``loads`` (one row per
   delivery) -- a folder for each load, replaced in the same way.
+* ``corrected_days`` -- the days from which a load took facts of earlier
+  deliveries, so that their KPIs are refreshed even if the load has to run again.
 * ``kpi_hourly``, ``kpi_daily`` -- partitioned by ``event_date``; a refresh
   replaces exactly the days it recomputed.
 * ``kpi_hourly_snapshots``, ``kpi_daily_snapshots`` -- what append mode adds, as
@@ -23,8 +25,8 @@ missing or half-written while it is replaced.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from pyspark.sql.utils import AnalysisException
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, Feed
 from linkkpi.functions import event_date
+from linkkpi.session import saved
 
 RADIO_FACT_SCHEMA = (
     "Network_SID bigint, DateTime_Key timestamp_ntz, Object string, Time string, NeAlias string, "
@@ -62,6 +65,7 @@ LOAD_SCHEMA = (
     "file_id bigint, file_name string, arrived_at timestamp_ntz, feed string, status string, "
     "data_lines bigint, rejected_rows bigint, fact_rows bigint, repeat boolean, load_id string"
 )
+CORRECTED_DAY_SCHEMA = "event_date date, load_id string"
 
 
 def _struct(ddl: str) -> StructType:
@@ -90,9 +94,12 @@ class Store:
             return self.spark.createDataFrame([], struct)
 
     def facts(self, feed: Feed) -> DataFrame:
-        if feed is RADIO:
-            return self.read("radio_facts", RADIO_FACT_SCHEMA)
-        return self.read("rf_facts", RF_FACT_SCHEMA)
+        table, schema = ("radio_facts", RADIO_FACT_SCHEMA) if feed is RADIO else ("rf_facts", RF_FACT_SCHEMA)
+        # a day whose facts were all removed is stored as one row without a time
+        return self.read(table, schema).filter(F.col("DateTime_Key").isNotNull())
+
+    def line_rejects(self) -> DataFrame:
+        return self.read("line_rejects", LINE_REJECT_SCHEMA).filter(F.col("line_no").isNotNull())
 
     def kpis(self, grain: str, snapshots: bool = False) -> DataFrame:
         """The current KPI rows; with ``snapshots`` also every snapshot, each with its ``load_id`` (NULL if current)."""
@@ -106,15 +113,20 @@ class Store:
     def loads(self) -> DataFrame:
         return self.read("loads", LOAD_SCHEMA)
 
+    def corrected_days(self, load_id: str) -> DataFrame:
+        return self.read("corrected_days", CORRECTED_DAY_SCHEMA).filter(F.col("load_id") == load_id).select("event_date")
+
     # -- writing -------------------------------------------------------------
 
     def _write_load(self, df: DataFrame, table: str, schema: str, load_id: str, by_day: bool = False) -> None:
         """Write one load's rows in the table's column order, in place of all rows of that load."""
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):
+            raise ValueError(f"a load_id has only letters, digits, '_', '.' and '-', not {load_id!r}")
         columns = [f.name for f in _struct(schema).fields if f.name != "load_id"]
         writer = df.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if by_day:
             writer = writer.partitionBy("event_date")
-        writer.parquet(f"{self.path(table)}/load_id={quote(load_id, safe='')}")
+        writer.parquet(f"{self.path(table)}/load_id={load_id}")
 
     def write_facts(self, facts: DataFrame, feed: Feed, load_id: str) -> None:
         """Store one load's fact rows (any lineage columns they lack are NULL)."""
@@ -139,6 +151,35 @@ class Store:
     def write_loads(self, report: DataFrame, load_id: str) -> None:
         self._write_load(report, "loads", LOAD_SCHEMA, load_id)
 
+    def write_corrected_days(self, days: DataFrame, load_id: str) -> None:
+        self._write_load(days, "corrected_days", CORRECTED_DAY_SCHEMA, load_id)
+
+    def remove_deliveries(self, gone: DataFrame) -> None:
+        """Remove the facts and rejected lines that the deliveries ``gone`` (load_id, file_id) left.
+
+        Only the loads and days that hold some of them are written anew, from a
+        copy in the shared folder.  Removing them again changes nothing.
+        """
+        for table, schema, mark, parts in (
+            ("radio_facts", RADIO_FACT_SCHEMA, "DateTime_Key", ["load_id", "event_date"]),
+            ("rf_facts", RF_FACT_SCHEMA, "DateTime_Key", ["load_id", "event_date"]),
+            ("line_rejects", LINE_REJECT_SCHEMA, "line_no", ["load_id"]),
+        ):
+            rows = self.read(table, schema).filter(F.col(mark).isNotNull())
+            touched = saved(rows.join(gone, ["load_id", "file_id"], "left_semi").select(*parts).distinct(), "touched")
+            if touched.isEmpty():
+                continue
+            kept = rows.join(touched, parts, "left_semi").join(gone, ["load_id", "file_id"], "left_anti")
+            # a row without values keeps each part's place, as a part without rows would not be replaced
+            kept = saved(kept.unionByName(touched, allowMissingColumns=True), "kept")
+            (
+                kept.hint("rebalance", *parts)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*parts)
+                .parquet(self.path(table))
+            )
+
     def replace_kpi_days(self, kpis: DataFrame, grain: str, days: DataFrame | None = None) -> None:
         """Replace the days present in ``kpis``, and all of ``days``, in the ``grain`` KPI table; other days stay."""
         df = kpis.select(*KPI_COLUMNS).withColumn("event_date", event_date("DateTime_Key"))
