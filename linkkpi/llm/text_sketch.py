@@ -11,8 +11,10 @@ differences for the sketch, and the comparison is tried again with larger ones.
 The larger sketches are dealt out over blocks of digests, so the work grows with
 the text's length, not its square.  Everything is Spark SQL expressions.
 
-Paragraphs are lines.  The first ``FINE_CHARS`` characters are also cut after
-sentences, so that short texts have several parts to compare.
+Paragraphs are lines, cut after sentences too.  A sentence of more than ``LONG_CHARS``
+characters is cut after its long words.  All cuts follow from the text around them,
+so an edit changes the parts it touches and leaves the others alike.  Only a stretch
+of so many characters without a long word before a space is cut by length.
 """
 
 from __future__ import annotations
@@ -28,17 +30,22 @@ LARGER = (8, 16, 32, 64, 128)
 # Differing digests that a block of a larger sketch should expect.
 BLOCK_DIGESTS = 8
 TURNS = 10
-FINE_CHARS = 1000
-
-_PIECE = f"[^\\n.!?]{{1,300}}[.!?{SPACE}]*"
+LONG_CHARS = 300
+
+_ENDS = ".!?。！？"
+_WITHIN = f"[^\\n{_ENDS}]"
+# a whole sentence, the part of a longer one up to a long word, or what has neither
+_PIECE = (
+    f"(?:{_WITHIN}{{1,{LONG_CHARS}}}+(?!{_WITHIN})"
+    f"|{_WITHIN}{{0,{LONG_CHARS}}}?[^{SPACE}{_ENDS}]{{8}}(?=[{SPACE}])"
+    f"|{_WITHIN}{{1,{LONG_CHARS}}})[{_ENDS}{SPACE}]*"
+)
 _SKETCH = "array<struct<n:int,v:bigint>>"
 
 
 def paragraph_digests(text: Column) -> Column:
     """The set of digests of a text's paragraphs: 48 bits of hash, then 16 bits that check them."""
-    fine = F.regexp_extract_all(F.substring(text, 1, FINE_CHARS), F.lit(_PIECE), F.lit(0))
-    lines = F.split(F.substring(text, FINE_CHARS + 1, 2**31 - 1), "\n")
-    parts = F.filter(F.concat(fine, lines), lambda p: p != "")
+    parts = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
     # a text of marks alone is one part
     parts = F.when((F.size(parts) == 0) & (text != ""), F.array(text)).otherwise(parts)
 
