@@ -39,8 +39,6 @@ RATE = 0.1
 TRAIN_WORDS = 512
 BATCH_TOKENS = 1 << 20
 MOST_LANES = 1024
-# The model reads all of each training text, and learns from one window in so many.
-LEARN_EVERY = 2
 SMOOTH = 0.1
 END = b""
 
@@ -253,10 +251,7 @@ def train_on(model: RecurrentModel, texts: list[np.ndarray], squares: np.ndarray
     """One pass over ``texts``; steps shrink with the gradients seen so far, kept in ``squares``."""
     parts = [t[i : i + TRAIN_WORDS] for t in texts for i in range(0, len(t), TRAIN_WORDS)]
     state = np.zeros((MOST_LANES, STATE), np.float32)
-    for n, (used, symbols, first, token, live, _) in enumerate(_windows(parts, model.vocabulary)):
-        if n % LEARN_EVERY:
-            state = model._run(symbols, first, state[:used])[-1]
-            continue
+    for used, symbols, first, token, live, _ in _windows(parts, model.vocabulary):
         slope, state = model.slopes(symbols, first, token, live, state[:used])
         np.clip(slope, -0.1, 0.1, out=slope)
         squares += slope * slope

@@ -41,6 +41,22 @@ def test_gradient_equals_differences():
         assert math.isclose((up - down) / 0.02, slope[at], rel_tol=0.05, abs_tol=2e-3)
 
 
+def test_every_token_is_learned_from(monkeypatch):
+    texts = ["a b c " * 200, "c a", "b " * 37]
+    vocabulary = _vocabulary(texts)
+    learned, slopes = [], lm.RecurrentModel.slopes
+
+    def counted(self, symbols, starts, ids, live, state):
+        learned.append(int(live.sum()))
+        return slopes(self, symbols, starts, ids, live, state)
+
+    monkeypatch.setattr(lm.RecurrentModel, "slopes", counted)
+    encoded = [vocabulary.encode(t)[0] for t in texts]
+    model = lm.RecurrentModel(vocabulary)
+    lm.train_on(model, encoded, np.full_like(model.weights, 1e-6))
+    assert sum(learned) == sum(map(len, encoded))
+
+
 def test_scores_do_not_depend_on_what_runs_beside_a_text():
     texts = ["a b c " * 200, "c a", "b " * 37, ""]
     vocabulary = _vocabulary(texts)
