@@ -1,14 +1,9 @@
-"""Find benchmark items in documents, edited copies included, by embedded edit distance.
+"""Find benchmark items in documents, edited copies included, by pieces that edits must leave whole.
 
-Edit distance is hard to index; Hamming distance is easy.  The CGK embedding maps
-one to the other: a pointer walks through a word sequence, and random bits for the
-word it stands on and the step decide whether it moves on.  Two sequences with
-few edits soon walk in step again, so they show the same words at most steps.
-
-The index samples a few steps of the walk.  Two windows with the same words there
-share a key.  Every window of a document is looked up among all windows of all
-items, with several walks and samples, so a copy has dozens of chances to be found: it is
-missed only if edits fall on all of them.  Hits are verified by exact edit distance over words.
+An item is cut into one more piece than a copy may have edits.  An edit touches at
+most one piece, so every copy within the limit holds at least one piece as it was.
+The pieces of all items are looked up at every word of a document, which misses no
+copy.  Hits are verified by exact edit distance over words.
 
 The benchmark is a fixed query set.  It goes through the driver in blocks of
 bounded size, and each block is compared with all documents in one pass.
@@ -31,8 +26,8 @@ from linkkpi.session import saved
 MAX_EDITS = 0.2
 # Items compared in one pass over the documents.
 BLOCK_ITEMS = 20_000
-# Steps of a walk, walks, samples of each walk, and steps in a sample.
-STEPS, WALKS, SAMPLES, SAMPLED = 12, 2, 2, 3
+# Words of a piece that are looked up; the rest of a longer piece is left to the verification.
+PIECE_WORDS = 8
 BATCH_WORDS = 1 << 18
 _TABLE_BITS = 22
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,53 +59,49 @@ def best_copy(item: np.ndarray, window: np.ndarray) -> tuple[int, int, int]:
     return int(ends[end]), end - int(lengths.argmin()), end
 
 
+def _joined(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of word sequences, each with one more word."""
+    mixed = (keys ^ words.astype(np.uint64)) * _ODD
+    return (mixed ^ (mixed >> np.uint64(31))) * _ODD
+
+
 class ItemIndex:
-    """Sampled walks from every window of a block of items; all items have at least ``steps`` words."""
+    """The pieces of a block of items, for copies with at most ``max_edits`` of an item's words edited."""
 
-    def __init__(self, rows: list[tuple[int, list[bytes]]], steps: int = STEPS, seed: int = 11):
+    def __init__(self, rows: list[tuple[int, list[bytes]]], max_edits: float = MAX_EDITS):
         self.words: dict[bytes, int] = {}
         self.ids = [i for i, _ in rows]
         self.items = [np.array([self.words.setdefault(w, len(self.words) + 1) for w in ws]) for _, ws in rows]
-        self.steps = steps
-        rng = np.random.default_rng(seed)
-        self.moves = rng.random((WALKS, steps, len(self.words) + 1)) < 0.5
-        self.samples = [np.sort(rng.choice(steps, min(SAMPLED, steps), replace=False)) for _ in range(WALKS * SAMPLES)]
-        laid = np.concatenate([np.append(i, np.zeros(steps, dtype=np.int64)) for i in self.items])
-        sizes = np.array([len(i) for i in self.items])
-        begins = np.cumsum(sizes + steps) - sizes - steps
-        windows = sizes - steps + 1
-        owners = np.repeat(np.arange(len(rows)), windows)
-        offsets = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-        keys, places = zip(*self._keys(laid, begins[owners] + offsets))
-        # a walk that stood still between sampled steps says too little to be looked up
-        telling = np.concatenate([(np.diff(p, axis=0) > 0).all(axis=0) for p in places])
-        keys, entries = np.concatenate(keys)[telling], np.tile(np.arange(len(owners)), len(keys))[telling]
+        self.allows = np.array([int(max_edits * len(item)) for item in self.items])
+        sizes = np.array([len(item) for item in self.items])
+        pieces = np.minimum(self.allows + 1, sizes)
+        owners = np.repeat(np.arange(len(rows)), pieces)
+        nth = np.arange(len(owners)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        offsets = nth * sizes[owners] // pieces[owners]
+        lengths = np.minimum((nth + 1) * sizes[owners] // pieces[owners] - offsets, PIECE_WORDS)
+        self.lengths = set(lengths.tolist())
+        laid, begins = np.concatenate(self.items), np.cumsum(sizes) - sizes
+        keys = np.zeros(len(owners), dtype=np.uint64)
+        for n in range(max(self.lengths)):
+            longer = np.flatnonzero(lengths > n)
+            keys[longer] = _joined(keys[longer], laid[(begins[owners] + offsets)[longer] + n])
         order = np.argsort(keys, kind="stable")
-        self.keys, self.owners, self.offsets = keys[order], owners[entries][order], offsets[entries][order]
+        self.keys, self.owners, self.offsets = keys[order], owners[order], offsets[order]
         self.maybe = np.zeros(1 << _TABLE_BITS, dtype=bool)
         self.maybe[keys >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def _keys(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each sample, the keys of the windows at ``starts`` and where the walk stood."""
-        for walk in range(WALKS):
-            at = starts.copy()
-            places = np.empty((self.steps, len(starts)), dtype=np.int64)
-            for step in range(self.steps):
-                places[step] = at
-                at += self.moves[walk, step][words[at]]
-            for n in range(walk * SAMPLES, (walk + 1) * SAMPLES):
-                stood = places[self.samples[n]]
-                key = np.full(len(starts), n + 1, dtype=np.uint64)
-                for place in stood:
-                    key = (key ^ words[place].astype(np.uint64)) * _ODD
-                    key ^= key >> np.uint64(31)
-                yield key * _ODD, stood
-
     def hits(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (item number, place where a whole copy would begin) for all windows of ``words``."""
+        """Distinct (item number, place where a whole copy would begin) for all pieces in ``words``, which end with a 0."""
         starts = np.flatnonzero(words)
+        keys = np.zeros(len(starts), dtype=np.uint64)
         found = [np.empty((0, 2), dtype=np.int64)]
-        for keys, _ in self._keys(words, starts):
+        for n in range(max(self.lengths)):
+            # sequences end at words that no item has
+            following = words[starts + n]
+            going = following > 0
+            starts, keys = starts[going], _joined(keys[going], following[going])
+            if n + 1 not in self.lengths:
+                continue
             some = np.flatnonzero(self.maybe[keys >> np.uint64(64 - _TABLE_BITS)])
             low, high = (np.searchsorted(self.keys, keys[some], side) for side in ("left", "right"))
             counts = high - low
@@ -119,10 +110,10 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
-def _search(index: ItemIndex, max_edits: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _search(index: ItemIndex) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     longest = max(map(len, index.items))
     # words between texts, so that no window reaches into the next text
-    gap = np.zeros(longest + int(max_edits * longest) + index.steps, dtype=np.int64)
+    gap = np.zeros(longest + int(index.allows.max()) + 1, dtype=np.int64)
 
     def copies(doc_ids: list[int], texts: list[np.ndarray]) -> pd.DataFrame:
         laid = np.concatenate([gap, *(part for t in texts for part in (t, gap))])
@@ -131,11 +122,10 @@ def _search(index: ItemIndex, max_edits: float) -> Callable[[Iterator[pd.DataFra
         out = []
         # hits are in order of item and place; those within reach of each other are verified together
         found = index.hits(laid)
-        allows = np.array([int(max_edits * len(item)) for item in index.items])
-        apart = (np.diff(found[:, 0]) != 0) | (np.diff(found[:, 1]) > allows[found[1:, 0]])
+        apart = (np.diff(found[:, 0]) != 0) | (np.diff(found[:, 1]) > index.allows[found[1:, 0]])
         groups = np.flatnonzero(np.append(len(found) > 0, apart))
         for low, high in zip(groups, [*groups[1:], len(found)]):
-            n, item, allowed = found[low, 0], index.items[found[low, 0]], allows[found[low, 0]]
+            n, item, allowed = found[low, 0], index.items[found[low, 0]], index.allows[found[low, 0]]
             first = max(0, found[low, 1] - allowed)
             window = laid[first : found[high - 1, 1] + len(item) + allowed]
             if np.isin(item, window).sum() < len(item) - allowed:
@@ -165,15 +155,16 @@ def _search(index: ItemIndex, max_edits: float) -> Callable[[Iterator[pd.DataFra
 
 
 def _blocks(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int, list[bytes]]]]:
-    """Items with words, at most ``size`` at a time; short items apart, as their walks are shorter."""
-    blocks: dict[int, list[tuple[int, list[bytes]]]] = {}
+    """Items with words, at most ``size`` at a time."""
+    block: list[tuple[int, list[bytes]]] = []
     for row in benchmark.select("item_id", "text").toLocalIterator():
         if words := words_of(row["text"]):
-            block = blocks.setdefault(min(STEPS, len(words)), [])
             block.append((row["item_id"], words))
             if len(block) == size:
-                yield blocks.pop(min(STEPS, len(words)))
-    yield from blocks.values()
+                yield block
+                block = []
+    if block:
+        yield block
 
 
 def find_copies(
@@ -190,8 +181,7 @@ def find_copies(
     texts = python_batches(docs).select("doc_id", "text").where("text IS NOT NULL")
     found = docs.sparkSession.createDataFrame([], schema)
     for block in _blocks(benchmark, block_items):
-        index = ItemIndex(block, min(STEPS, len(block[0][1])))
-        found = found.union(texts.mapInPandas(_search(index, max_edits), schema))
+        found = found.union(texts.mapInPandas(_search(ItemIndex(block, max_edits)), schema))
     best = F.min(F.struct("edits", "start_word", "words")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 

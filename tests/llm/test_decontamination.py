@@ -51,14 +51,35 @@ def _corpus(rng, edits):
 
 
 def test_edited_copies_are_found_and_clean_texts_left_alone(spark):
-    for edits, recall in ((0.0, 1.0), (0.1, 0.98), (0.2, 0.9)):
+    for edits in (0.0, 0.1, 0.2):
         items, docs = _corpus(np.random.default_rng(5), edits)
         found = dc.find_copies(
             spark.createDataFrame(docs, "doc_id long, text string"),
             spark.createDataFrame(items, "item_id long, text string"),
         ).collect()
-        assert all(r["doc_id"] == r["item_id"] for r in found)
-        assert len(found) >= recall * len(items)
+        assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i, _ in items]
+
+
+def _found(spark, items, copies):
+    """Items found in documents that each hold one made-up copy."""
+    docs = [(n, " ".join(["before", *copy, "after"])) for n, copy in copies.items()]
+    bench = [(n, " ".join(item)) for n, item in items.items()]
+    return {
+        r["item_id"]
+        for r in dc.find_copies(
+            spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(bench, "item_id long, text string")
+        ).collect()
+        if r["doc_id"] == r["item_id"]
+    }
+
+
+def test_short_items_are_found_with_as_many_edits_as_allowed(spark):
+    items = {100 * n + i: [f"w{n}x{i}x{k}" for k in range(n)] for n in range(5, 21) for i in range(10)}
+    rng, copies = np.random.default_rng(6), {}
+    for key, item in items.items():
+        changed = set(rng.choice(len(item), int(dc.MAX_EDITS * len(item)), replace=False).tolist())
+        copies[key] = ["edited" if k in changed else w for k, w in enumerate(item)]
+    assert _found(spark, items, copies) == set(items)
 
 
 def test_odd_rows(spark):
