@@ -82,6 +82,11 @@ def test_short_items_are_found_with_as_many_edits_as_allowed(spark):
     assert _found(spark, items, copies) == set(items)
 
 
+def test_verbatim_copies_of_the_shortest_items_are_found(spark):
+    items = {100 * n + i: [f"w{n}x{i}x{k}" for k in range(n)] for n in range(1, 13) for i in range(20)}
+    assert _found(spark, items, items) == set(items)
+
+
 def test_odd_rows(spark):
     long = "a b c d e f g h i j k l m n o p"
     items = [(1, None), (2, " "), (3, long.upper()), (4, long), (5, "solo")]
