@@ -11,6 +11,8 @@ acts on the result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,8 @@ from linkkpi.operators import legacy, network, reports
 from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
 from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, repeat_flags, run_together
-from linkkpi.plans.refresh import cut_over, days_of_load, kpis_on_days, load_corrections, refresh_days
+from linkkpi.plans.merge import fact_files, merge_files
+from linkkpi.plans.refresh import cut_over, load_corrections, refresh_days
 from linkkpi.session import new_work_dir, saved
 from linkkpi.sinks.export import read_staging_csv, staging_lines, write_json_lines, write_staging_csv
 from linkkpi.sinks.store import Store
@@ -134,16 +137,22 @@ def _hourly_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_history(spark: SparkSession, tables_dir: str, store: Store) -> Store:
     """Load both readings tables as the history load and build the KPI tables from them."""
-    run_together(
-        *[
-            (lambda f=feed: load_readings(readings(spark, tables_dir, f), f, store, HISTORY_LOAD))
-            for feed in (RADIO, RF)
-        ]
-    )
-    refresh_days(store)
+    with store.change():
+        _load_history(spark, tables_dir, store)
+        refresh_days(store)
     return store
 
 
+def _load_history(spark: SparkSession, tables_dir: str, store: Store) -> None:
+    with store.change():
+        run_together(
+            *[
+                (lambda f=feed: load_readings(readings(spark, tables_dir, f), f, store, HISTORY_LOAD))
+                for feed in (RADIO, RF)
+            ]
+        )
+
+
 def _built_store(spark: SparkSession, tables_dir: str, purpose: str) -> Store:
     return build_history(spark, tables_dir, _store(spark, purpose))
 
@@ -323,23 +332,24 @@ def staging_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_staging_csv(spark, out)
 
 
-def _history_plus_inbox(spark: SparkSession, tables_dir: str) -> tuple[Store, DataFrame]:
+def _history_plus_inbox(spark: SparkSession, tables_dir: str) -> tuple[Store, list[dt.date]]:
     """History facts and KPIs, then every delivery loaded and its touched days refreshed."""
     store = _built_store(spark, tables_dir, "touched-days")
-    load_deliveries(deliveries(spark, tables_dir), store, INBOX_LOAD)
-    touched = days_of_load(store, INBOX_LOAD)
-    refresh_days(store, touched)
+    with store.change():
+        load_deliveries(deliveries(spark, tables_dir), store, INBOX_LOAD)
+        touched = store.fact_days(INBOX_LOAD)
+        refresh_days(store, touched)
     return store, touched
 
 
 def inbox_touched_days_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, touched = _history_plus_inbox(spark, tables_dir)
-    return kpis_on_days(store, "hourly", touched)
+    return store.kpis("hourly", days=touched).select(*KPI_COLUMNS)
 
 
 def inbox_touched_days_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, touched = _history_plus_inbox(spark, tables_dir)
-    return kpis_on_days(store, "daily", touched)
+    return store.kpis("daily", days=touched).select(*KPI_COLUMNS)
 
 
 def kpi_store_cutover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,6 +359,29 @@ def kpi_store_cutover_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut_over(store, legacy.settled(hourly, daily))
 
 
+def _store_of_single_deliveries(spark: SparkSession, tables_dir: str, purpose: str) -> Store:
+    """Every delivery, repeats too, loaded as a load of its own."""
+    store = _store(spark, purpose)
+    load_deliveries(deliveries(spark, tables_dir), store, INBOX_LOAD, apart=True)
+    return store
+
+
+def fact_store_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day, the rows and files that single deliveries left in the fact tables."""
+    return fact_files(_store_of_single_deliveries(spark, tables_dir, "growth")).drop("level_sum")
+
+
+def fact_store_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each day's files; return what the merged tables hold and the number of files before and after."""
+    store = _store_of_single_deliveries(spark, tables_dir, "merge")
+    before = fact_files(store).select("feed", "event_date", F.col("files").alias("files_before"))
+    merge_files(store)
+    return (
+        fact_files(store).join(before, ["feed", "event_date"])
+        .select("feed", "event_date", "fact_rows", "deliveries", "level_sum", "files_before", F.col("files").alias("files_after"))
+    )
+
+
 def redelivery_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load each file name's first delivery, then the repeated ones as corrections.
 
@@ -367,15 +400,10 @@ def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
     """Legacy-style snapshots: after the history load and after the inbox load, the recomputed
     hourly KPIs of the days each touched are appended."""
     store = _store(spark, "kpi-append")
-    run_together(
-        *[
-            (lambda f=feed: load_readings(readings(spark, tables_dir, f), f, store, HISTORY_LOAD))
-            for feed in (RADIO, RF)
-        ]
-    )
-    refresh_days(store, days_of_load(store, HISTORY_LOAD), mode="append", load_id=HISTORY_LOAD)
+    _load_history(spark, tables_dir, store)
+    refresh_days(store, store.fact_days(HISTORY_LOAD), mode="append", load_id=HISTORY_LOAD)
     load_deliveries(deliveries(spark, tables_dir), store, INBOX_LOAD)
-    refresh_days(store, days_of_load(store, INBOX_LOAD), mode="append", load_id=INBOX_LOAD)
+    refresh_days(store, store.fact_days(INBOX_LOAD), mode="append", load_id=INBOX_LOAD)
     return store
 
 

@@ -7,8 +7,8 @@ feeds' facts, the rejected lines and files, and one audit row per delivery.
 The streaming ingest calls ``load_deliveries`` once per micro-batch; a batch
 load calls it once for everything.
 
-Every load writes to folders of its own, named by ``load_id``, so running it
-again under the same id replaces all it wrote before.
+Running a load again under the same ``load_id`` replaces all it wrote before.  Its tables
+change together: readers of the store see the whole load or nothing of it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import FEEDS, Feed
 from linkkpi.operators.facts import FACT, REJECT_REASONS, classify, fact_rows_per_reading, facts, rejects
-from linkkpi.sinks.store import Store
+from linkkpi.sinks.store import OF_SET, Store
 from linkkpi.sources.inbox import data_lines, readings_from_lines, with_status
 
 READING_LINEAGE = ("source_file", "line_no")
@@ -33,9 +33,8 @@ def run_together(*actions: Callable[[], object]) -> None:
 
     A small load leaves most cores idle in each of its jobs, so its writes
     overlap instead.  The threads inherit the caller's job-local properties
-    (job group, scheduler pool, stream batch).  Each write replaces only its
-    own load's partitions, so after a failure the whole load can simply run
-    again; the first error is raised once every write has finished.
+    (job group, scheduler pool, stream batch).  The first error is raised once
+    every write has finished.
     """
     if len(actions) == 1:
         actions[0]()
@@ -60,10 +59,11 @@ def run_together(*actions: Callable[[], object]) -> None:
 def load_readings(readings: DataFrame, feed: Feed, store: Store, load_id: str) -> None:
     """Append a landed readings table's facts and quarantine its rejected rows."""
     classified = classify(readings, feed)
-    run_together(
-        lambda: store.write_facts(facts(classified, feed, READING_LINEAGE), feed, load_id),
-        lambda: store.write_reading_rejects(rejects(classified, feed), feed, load_id),
-    )
+    with store.change():
+        run_together(
+            lambda: store.write_facts(facts(classified, feed, READING_LINEAGE), feed, load_id),
+            lambda: store.write_reading_rejects(rejects(classified, feed), feed, load_id),
+        )
 
 
 def classified_lines(deliveries_with_status: DataFrame, feed: Feed) -> DataFrame:
@@ -117,7 +117,9 @@ def _columns_to_write(classified: DataFrame, feed: Feed) -> DataFrame:
     return classified.withColumn("line", text).drop("header", "fields", "_line_reason", *unused)
 
 
-def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_repeats: bool = False) -> DataFrame:
+def load_deliveries(
+    deliveries: DataFrame, store: Store, load_id: str, *, skip_repeats: bool = False, apart: bool = False
+) -> DataFrame:
     """Load a set of deliveries as one load and return its per-delivery report.
 
     Writes both feeds' facts, the rejected lines with their reasons, the
@@ -125,8 +127,17 @@ def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_r
     delivery.  With ``skip_repeats`` a file name loaded by an earlier load, or
     earlier in this set, is recorded as 'skipped' and loads nothing;
     otherwise every delivery loads and repeats are only flagged.
+
+    With ``apart``, one run loads every delivery as a load of its own, named
+    ``<load_id>@<file_id>``.  Each has its own files and can be loaded again alone.
     """
-    earlier = store.loads().filter(F.col("load_id") != load_id)
+    with store.change():
+        _load(deliveries, store, load_id, skip_repeats, apart)
+    return store.loads(load_id).drop("load_id")
+
+
+def _load(deliveries: DataFrame, store: Store, load_id: str, skip_repeats: bool, apart: bool) -> None:
+    earlier = store.loads().where((F.col("load_id") != load_id) & ~F.col("load_id").startswith(load_id + OF_SET))
     files = with_status(deliveries)
     flags = repeat_flags(deliveries, earlier)
     # bodies stay out of what is kept and joined: each feed's lines are read from the deliveries once
@@ -150,13 +161,12 @@ def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_r
             )
             run_together(
                 *[
-                    (lambda f=feed: store.write_facts(facts(per_feed[f.name], f, ("file_id", "line_no")), f, load_id))
+                    (lambda f=feed: store.write_facts(facts(per_feed[f.name], f, LINE_LINEAGE), f, load_id, apart))
                     for feed in FEEDS
                 ],
-                lambda: store.write_line_rejects(rejected_lines, load_id),
-                lambda: store.write_file_rejects(rejected_files, load_id),
+                lambda: store.write_line_rejects(rejected_lines, load_id, apart),
+                lambda: store.write_file_rejects(rejected_files, load_id, apart),
             )
-            # The loads rows are the record that the load finished, so they are written last.
             loaded = F.col("status") == "loaded"
             report = status.join(counts, "file_id", "left").select(
                 "file_id",
@@ -170,10 +180,9 @@ def load_deliveries(deliveries: DataFrame, store: Store, load_id: str, *, skip_r
                 ],
                 "repeat",
             )
-            store.write_loads(report, load_id)
+            store.write_loads(report, load_id, apart)
         finally:
             for df in per_feed.values():
                 df.unpersist()
     finally:
         kept.unpersist()
-    return store.loads().filter(F.col("load_id") == load_id).drop("load_id")

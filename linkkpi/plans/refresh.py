@@ -2,14 +2,14 @@
 
 The KPI join key includes the measurement time, so days are independent: a
 day's KPIs depend only on that day's facts.  A refresh therefore recomputes
-just the days some load touched, reading only those day partitions of the
-fact tables, and replaces just those days of the KPI tables.  Data of any
-lateness is accepted; there is no watermark.
+just the days some load touched, reading only those days' files, and replaces just
+those days of the KPI tables.  Data of any lateness is accepted; there is no watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,26 +22,18 @@ from linkkpi.session import saved
 from linkkpi.sinks.store import Store
 
 
-def days_of_load(store: Store, load_id: str) -> DataFrame:
-    """Distinct days of the facts one load wrote, read from the ``load_id`` partitions only."""
-    radio = store.facts(RADIO).filter(F.col("load_id") == load_id).select("event_date")
-    rf = store.facts(RF).filter(F.col("load_id") == load_id).select("event_date")
-    return radio.unionByName(rf).distinct()
-
-
 def load_and_refresh(store: Store, load_id: str, load: Callable[[], object], *, mode: str = "replace") -> None:
-    """Run ``load``, which writes load ``load_id``, and refresh every day it touches.
+    """Run ``load``, which writes load ``load_id``, and refresh every day it touches, in one change of the store.
 
     If the load was there before, its earlier days are refreshed too: a
     corrected file may no longer hold them.
     """
-    earlier = days_of_load(store, load_id).collect()  # at most the days of the calendar
-    load()
-    days = days_of_load(store, load_id)
-    if earlier:
-        days = days.union(store.spark.createDataFrame(earlier, "event_date date")).distinct()
-    if not days.isEmpty():
-        refresh_days(store, days, mode=mode, load_id=load_id)
+    with store.change():
+        days = store.fact_days(load_id)
+        load()
+        days = sorted({*days, *store.fact_days(load_id)})
+        if days:
+            refresh_days(store, days, mode=mode, load_id=load_id)
 
 
 def superseded(store: Store, load_id: str) -> DataFrame:
@@ -50,70 +42,52 @@ def superseded(store: Store, load_id: str) -> DataFrame:
     Deliveries of a name are ordered by arrival, then id.  Of a delivery that was
     loaded more than once, one load counts.
     """
-    loaded = store.loads().filter(F.col("status") == "loaded")
-    names = loaded.filter(F.col("load_id") == load_id).select("file_name").distinct()
+    loaded = store.loads().where("status = 'loaded'")
+    names = store.loads(load_id).where("status = 'loaded'").select("file_name").distinct()
     rank = F.struct("arrived_at", "file_id", "load_id")
     copies = loaded.join(names, "file_name", "left_semi")
     latest = copies.groupBy("file_name").agg(F.max(rank).alias("latest"))
     return copies.join(latest, "file_name").filter(rank != F.col("latest")).select("load_id", "file_id")
 
 
-def load_corrections(deliveries: DataFrame, store: Store, load_id: str) -> None:
+def load_corrections(deliveries: DataFrame, store: Store, load_id: str) -> list[dt.date]:
     """Load deliveries, each in place of all that earlier deliveries of its file name left, and refresh the KPIs.
 
-    KPIs are refreshed for the days of the new and of the removed facts.  The
-    outcome does not depend on how deliveries are grouped into loads, and a load
-    that failed midway can run again.
+    KPIs are refreshed for the days of the new and of the removed facts, which are
+    returned.  The outcome does not depend on how deliveries are grouped into loads.
+    All tables change at once, so a load that fails midway changes nothing.
     """
-    earlier = days_of_load(store, load_id).union(store.corrected_days(load_id))
-    load_deliveries(deliveries, store, load_id)
-    gone = saved(superseded(store, load_id), "superseded")
-    for feed in (RADIO, RF):
-        earlier = earlier.union(store.facts(feed).join(gone, ["load_id", "file_id"], "left_semi").select("event_date"))
-    # at most the days of the calendar; noted in the store before the facts that name them are removed
-    days = store.spark.createDataFrame(earlier.distinct().collect(), "event_date date")
-    store.write_corrected_days(days, load_id)
-    store.remove_deliveries(gone)
-    refresh_days(store, days.union(days_of_load(store, load_id)).distinct())
-
-
-def _on_days(df: DataFrame, days: DataFrame) -> DataFrame:
-    # One row per calendar day: the day list is bounded by the span of the
-    # data (a few thousand rows at most), so broadcasting it is safe, and the
-    # broadcast lets Spark prune the fact tables' day partitions at run time.
-    return df.join(F.broadcast(days.select("event_date").distinct()), "event_date", "left_semi")
-
-
-def refresh_days(store: Store, days: DataFrame | None = None, *, mode: str = "replace", load_id: str | None = None) -> None:
+    with store.change():
+        days = {*store.fact_days(load_id)}
+        load_deliveries(deliveries, store, load_id)
+        days |= {*store.remove_deliveries(saved(superseded(store, load_id), "superseded")), *store.fact_days(load_id)}
+        refresh_days(store, days)
+    return sorted(days)
+
+
+def refresh_days(
+    store: Store, days: Collection[dt.date] | None = None, *, mode: str = "replace", load_id: str | None = None
+) -> None:
     """Recompute hourly then daily KPIs for ``days`` (all days when None) and store them.
 
-    ``mode='replace'`` replaces those days in both KPI tables.
-    ``mode='append'`` adds them as load ``load_id``'s snapshot, keeping every
-    earlier snapshot, as the legacy store did.
+    Only the files of those days are listed and read.  ``mode='replace'`` replaces
+    them in both KPI tables.  ``mode='append'`` adds them as load ``load_id``'s
+    snapshot, keeping every earlier snapshot, as the legacy store did.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     if mode == "append" and not load_id:
         raise ValueError("append mode needs the load_id of the snapshot")
-    radio, rf = store.facts(RADIO), store.facts(RF)
-    if days is not None:
-        radio, rf = _on_days(radio, days), _on_days(rf, days)
-    hourly = kpi_hourly(rf, radio)
-    if mode == "replace":
-        store.replace_kpi_days(hourly, "hourly", days)
-        written = store.kpis("hourly")
-        if days is not None:
-            written = _on_days(written, days)
-        store.replace_kpi_days(kpi_daily_from_hourly(written.select(*KPI_COLUMNS)), "daily", days)
-    else:
-        store.append_kpi_snapshot(hourly, "hourly", load_id)
-        written = store.kpis("hourly", snapshots=True).filter(F.col("load_id") == load_id)
-        store.append_kpi_snapshot(kpi_daily_from_hourly(written.select(*KPI_COLUMNS)), "daily", load_id)
-
-
-def kpis_on_days(store: Store, grain: str, days: DataFrame) -> DataFrame:
-    """The stored ``grain`` KPI rows of the given days."""
-    return _on_days(store.kpis(grain), days).select(*KPI_COLUMNS)
+    hourly = kpi_hourly(store.facts(RF, days), store.facts(RADIO, days))
+    with store.change():
+        if mode == "replace":
+            store.replace_kpi_days(hourly, "hourly", days)
+            written = store.kpis("hourly", days=days).select(*KPI_COLUMNS)
+            store.replace_kpi_days(kpi_daily_from_hourly(written), "daily", days)
+        else:
+            store.append_kpi_snapshot(hourly, "hourly", load_id)
+            written = store.kpis("hourly", snapshots=True, days=days).where(F.col("load_id") == load_id)
+            store.append_kpi_snapshot(kpi_daily_from_hourly(written.select(*KPI_COLUMNS)), "daily", load_id)
 
 
 def cut_over(store: Store, legacy: DataFrame) -> DataFrame:
@@ -122,17 +96,13 @@ def cut_over(store: Store, legacy: DataFrame) -> DataFrame:
     ``legacy`` has ``grain`` and the KPI columns.  The result adds ``origin``: 'rebuilt' for days that the
     store had, else 'legacy'.  A later refresh replaces a legacy day as it does any other.
     """
-    days = store.kpis("hourly").select("event_date").distinct().collect()  # at most the days of the calendar
-    rebuilt = store.spark.createDataFrame(days, "event_date date")
-    missing = legacy.withColumn("event_date", event_date("DateTime_Key")).join(rebuilt, "event_date", "left_anti")
+    # at most the days of the calendar
+    rebuilt = F.col("event_date").isin([dt.date.fromisoformat(p.day) for p in store.parts("kpi_hourly")])
+    missing = legacy.withColumn("event_date", event_date("DateTime_Key")).where(~rebuilt)
     parts = []
-    for grain in ("hourly", "daily"):
-        store.replace_kpi_days(missing.where(F.col("grain") == grain), grain)
-        parts.append(store.kpis(grain).withColumn("grain", F.lit(grain)))
-    origin = F.when(F.col("_rebuilt"), F.lit("rebuilt")).otherwise(F.lit("legacy")).alias("origin")
-    return (
-        parts[0]
-        .unionByName(parts[1])
-        .join(rebuilt.withColumn("_rebuilt", F.lit(True)), "event_date", "left")
-        .select("grain", *KPI_COLUMNS, origin)
-    )
+    with store.change():
+        for grain in ("hourly", "daily"):
+            store.replace_kpi_days(missing.where(F.col("grain") == grain), grain)
+            parts.append(store.kpis(grain).withColumn("grain", F.lit(grain)))
+    origin = F.when(rebuilt, F.lit("rebuilt")).otherwise(F.lit("legacy")).alias("origin")
+    return parts[0].unionByName(parts[1]).select("grain", *KPI_COLUMNS, origin)

@@ -5,9 +5,8 @@ has a single writer.  Each micro-batch, in ``foreachBatch``:
 
 1. loads its deliveries as one load whose ``load_id`` is derived from the
    checkpoint and the batch id -- facts, rejected lines and files, and the
-   per-delivery audit rows all go to partitions of that load, written with
-   dynamic overwrite, so a batch replayed after a failure replaces its own
-   output instead of adding to it;
+   per-delivery audit rows all belong to that load, so a batch replayed after
+   a failure replaces its own output instead of adding to it;
 2. records as 'skipped' (and loads nothing for) any delivery whose file name
    an earlier delivery already had, in an earlier batch or earlier in this
    one by arrival time, then id;
@@ -15,6 +14,9 @@ has a single writer.  Each micro-batch, in ``foreachBatch``:
    on, over all facts of those days, and replaces (or, in append mode, adds
    a snapshot for) just those days.
 
+All of a batch's tables change at once: readers see a batch whole or not at all,
+and a batch that fails midway leaves the store as it was.
+
 There is no watermark: data of any lateness is accepted, because the state
 lives in the fact tables rather than in the stream.  Progress lives in the
 checkpoint, so a stopped or crashed query resumes where it stopped, takes

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
 from linkkpi.operators.kpi import rollup
 from linkkpi.plans.load import load_deliveries
-from linkkpi.plans.refresh import days_of_load, load_and_refresh, refresh_days
+from linkkpi.plans.refresh import load_and_refresh, refresh_days
 from linkkpi.sinks.store import Store
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
 from tests import feeds_fixture as fx
@@ -28,7 +28,7 @@ def _kpi_map(df):
 
 def _load(spark, store, rows, load_id, mode="replace"):
     report = load_deliveries(_deliveries(spark, rows), store, load_id)
-    refresh_days(store, days_of_load(store, load_id), mode=mode, load_id=load_id)
+    refresh_days(store, store.fact_days(load_id), mode=mode, load_id=load_id)
     return {r["file_id"]: r for r in report.collect()}
 
 

@@ -8,7 +8,7 @@ from linkkpi.feeds import RADIO, RF
 from linkkpi.operators.facts import classify, facts
 from linkkpi.plans import jobs
 from linkkpi.plans.load import load_readings
-from linkkpi.plans.refresh import days_of_load, refresh_days
+from linkkpi.plans.refresh import refresh_days
 from linkkpi.sinks.store import Store
 from linkkpi.sources.tables import readings
 
@@ -68,14 +68,12 @@ def test_refresh_reads_only_touched_days(spark, tiny_tables, work_dir):
     store = Store(spark, work_dir)
     load_readings(readings(spark, tiny_tables, RADIO), RADIO, store, "history")
     load_readings(readings(spark, tiny_tables, RF), RF, store, "history")
-    refresh_days(store)
-    days = days_of_load(store, "history").limit(1)
-    from linkkpi.plans.refresh import _on_days
-
-    pruned = _on_days(store.facts(RADIO), days)
-    pruned.collect()
-    text = plan_text(pruned)
-    assert "dynamicpruning" in text.lower() or "PartitionFilters: [isnotnull(event_date" in text
+    days = store.fact_days("history")
+    refresh_days(store, days[3:5])
+    assert {p.day for p in store.parts("kpi_hourly")} == {str(day) for day in days[3:5]}
+    for feed in (RADIO, RF):
+        files = store.facts(feed, days[3:5]).inputFiles()
+        assert files and all(f"event_date={days[3]}" in f or f"event_date={days[4]}" in f for f in files)
 
 
 def test_file_lines_do_not_carry_the_body(spark, tiny_tables):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS
 from linkkpi.plans.load import load_deliveries
-from linkkpi.plans.refresh import days_of_load, refresh_days
+from linkkpi.plans.refresh import refresh_days
 from linkkpi.sinks.store import Store
 from linkkpi.sources.deliveries import delivery_record_stream, inbox_folder, inbox_folder_stream
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
@@ -75,7 +75,7 @@ def test_stream_equals_batch_of_first_deliveries(spark, work_dir):
     batch_store = Store(spark, f"{work_dir}/batch")
     firsts = spark.createDataFrame([r for r in rows if r[0] != 4], DELIVERY_SCHEMA)
     load_deliveries(firsts, batch_store, "batch")
-    refresh_days(batch_store, days_of_load(batch_store, "batch"))
+    refresh_days(batch_store, batch_store.fact_days("batch"))
 
     def kpis(store, grain):
         return sorted(tuple(r) for r in store.kpis(grain).select(*KPI_COLUMNS).collect())
