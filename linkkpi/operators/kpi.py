@@ -229,6 +229,27 @@ def ne_type_conflicts(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
     return rf_only.unionByName(radio_only)
 
 
+def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """KPI rows that differ between two states of a KPI table: added, changed or removed.
+
+    The measures are those of ``after``, null for removed rows.  Both states are counted
+    per key in one aggregation, in which null keys and null measures are values like others.
+    """
+    keys, measures = list(KPI_COLUMNS[:3]), list(KPI_COLUMNS[3:])
+    both = before.select(*KPI_COLUMNS, F.lit(False).alias("new")).union(after.select(*KPI_COLUMNS, F.lit(True).alias("new")))
+    sides = both.groupBy(*keys).agg(
+        F.bool_or("new").alias("is"),
+        F.bool_or(~F.col("new")).alias("was"),
+        *[F.max(F.when(F.col("new"), F.col(m))).alias(m) for m in measures],
+        *[F.max(F.when(~F.col("new"), F.col(m))).alias(f"old_{m}") for m in measures],
+    )
+    differs = F.lit(False)
+    for m in measures:
+        differs = differs | ~F.col(m).eqNullSafe(F.col(f"old_{m}"))
+    change = F.when(~F.col("was"), "added").when(~F.col("is"), "removed").when(differs, "changed")
+    return sides.select(*keys, change.alias("change"), *measures).where("change IS NOT NULL")
+
+
 def stale_deviations(snapshots: DataFrame, current: DataFrame) -> DataFrame:
     """KPI keys whose served deviation differs from the one all facts now give.
 

@@ -173,13 +173,43 @@ def network_islands(radio_facts: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def settled(value: Column) -> Column:
+    """``value``, or 0 where it is only a rounding error."""
+    return F.when(F.abs(value) <= NEGLIGIBLE, F.lit(0.0)).otherwise(value)
+
+
+def hop_level_balance(radio_facts: DataFrame) -> DataFrame:
+    """How far the received level at one end of a radio hop lies above that at the other end.
+
+    A terminal's level at a time is the greatest that any of its rows has then.  A fault that
+    weakens one direction only moves the mean difference away from zero.  The readings are
+    reduced to one row for each hop and time before the two ends meet.
+    """
+    at = ["TID", "DateTime_Key"]
+    near = (
+        radio_facts.where("TID IS NOT NULL AND DateTime_Key IS NOT NULL")
+        .groupBy(*at, "FarEndTID")
+        .agg(F.max("MaxRxLevel").alias("level"))
+        .withColumn("level", F.max("level").over(Window.partitionBy(*at)))
+    )
+    far = near.where("level IS NOT NULL").groupBy(F.col("TID").alias("FarEndTID"), "DateTime_Key").agg(F.max("level").alias("far"))
+    difference = F.col("level") - F.col("far")
+    return (
+        near.where("TID != '' AND FarEndTID != '' AND TID != FarEndTID")
+        .join(far, ["FarEndTID", "DateTime_Key"])
+        .groupBy("TID", "FarEndTID")
+        .agg(
+            F.count(F.lit(1)).alias("times"),
+            settled(F.avg(difference)).alias("mean_difference"),
+            settled(F.min(difference)).alias("min_difference"),
+            settled(F.max(difference)).alias("max_difference"),
+        )
+    )
+
+
 def deviation_trend(daily: DataFrame) -> DataFrame:
     """How each element's daily signal deviation drifts: its mean, and its slope in dB a day by least squares."""
     day = F.to_date("DateTime_Key")
-
-    def settled(value: Column) -> Column:
-        return F.when(F.abs(value) <= NEGLIGIBLE, F.lit(0.0)).otherwise(value)
-
     return (
         daily.groupBy("NeAlias", "NeType")
         .agg(

@@ -84,3 +84,14 @@ trends AS (
 )
 SELECT * REPLACE (CASE WHEN abs(mean_deviation) <= 1e-9 THEN 0 ELSE mean_deviation END AS mean_deviation,
                   CASE WHEN abs(slope) <= 1e-9 THEN 0 ELSE slope END AS slope) FROM trends"""
+
+HOP_LEVEL_BALANCE_SQL = f"""WITH {HISTORY_CHAINS}, facts AS (SELECT {RADIO_FACT_SELECT} FROM radio_facts),
+levels AS (SELECT TID, DateTime_Key, max(MaxRxLevel) AS level FROM facts GROUP BY TID, DateTime_Key),
+hops AS (SELECT DISTINCT TID, FarEndTID, DateTime_Key FROM facts WHERE TID <> '' AND FarEndTID <> '' AND TID <> FarEndTID),
+differences AS (
+    SELECT h.TID, h.FarEndTID, a.level - b.level AS d FROM hops h JOIN levels a USING (TID, DateTime_Key)
+    JOIN levels b ON b.TID = h.FarEndTID AND b.DateTime_Key = h.DateTime_Key
+), hop AS (SELECT TID, FarEndTID, count(*) AS times, avg(d) AS mean, min(d) AS low, max(d) AS high FROM differences GROUP BY ALL)
+SELECT TID, FarEndTID, times, CASE WHEN abs(mean) <= 1e-9 THEN 0 ELSE mean END AS mean_difference,
+       CASE WHEN abs(low) <= 1e-9 THEN 0 ELSE low END AS min_difference,
+       CASE WHEN abs(high) <= 1e-9 THEN 0 ELSE high END AS max_difference FROM hop"""

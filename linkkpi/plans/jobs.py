@@ -23,10 +23,10 @@ from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
 from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, repeat_flags, run_together
 from linkkpi.plans.merge import fact_files, merge_files
-from linkkpi.plans.refresh import cut_over, load_corrections, refresh_days
+from linkkpi.plans.refresh import cut_over, load_arrivals, load_corrections, refresh_days
 from linkkpi.session import new_work_dir, saved
 from linkkpi.sinks.export import read_staging_csv, staging_lines, write_json_lines, write_staging_csv
-from linkkpi.sinks.store import Store
+from linkkpi.sinks.store import KPI_CHANGE_SCHEMA, Store
 from linkkpi.sources import inbox
 from linkkpi.sources.tables import deliveries, read_table, readings
 
@@ -219,6 +219,11 @@ def network_islands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.network_islands(_facts_in_flight(spark, tables_dir, RADIO), element_register_job(spark, tables_dir))
 
 
+def hop_level_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the received levels at both ends of each radio hop compare."""
+    return network.hop_level_balance(_facts_in_flight(spark, tables_dir, RADIO))
+
+
 def deviation_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each element's daily deviation drifts over the days."""
     return network.deviation_trend(kpi_ops.kpi_daily_from_hourly(_hourly_in_flight(spark, tables_dir)))
@@ -396,6 +401,13 @@ def redelivery_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return kpi_ops.with_pairs(hourly, store.facts(RF), store.facts(RADIO))
 
 
+def kpi_change_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each date of arrival, the hourly KPI rows that its deliveries added, changed or removed."""
+    store = _built_store(spark, tables_dir, "changes")
+    load_arrivals(deliveries(spark, tables_dir), store)
+    return store.read("kpi_changes", KPI_CHANGE_SCHEMA).drop("load_id")
+
+
 def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
     """Legacy-style snapshots: after the history load and after the inbox load, the recomputed
     hourly KPIs of the days each touched are appended."""

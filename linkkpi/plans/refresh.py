@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
 from linkkpi.functions import event_date
-from linkkpi.operators.kpi import kpi_daily_from_hourly, kpi_hourly
+from linkkpi.operators.kpi import kpi_changes, kpi_daily_from_hourly, kpi_hourly
 from linkkpi.plans.load import load_deliveries
 from linkkpi.session import saved
-from linkkpi.sinks.store import Store
+from linkkpi.sinks.store import KPI_SCHEMA, Store
 
 
 def load_and_refresh(store: Store, load_id: str, load: Callable[[], object], *, mode: str = "replace") -> None:
@@ -65,6 +65,28 @@ def load_corrections(deliveries: DataFrame, store: Store, load_id: str) -> list[
     return sorted(days)
 
 
+def load_arrivals(deliveries: DataFrame, store: Store) -> None:
+    """Load deliveries as corrections, one calendar date of arrival after the other, and note what each changed.
+
+    A date's facts, KPIs and rows of ``kpi_changes`` become current together, so readers see
+    a date whole or not at all.  A run that stopped midway is resumed by running it again;
+    it passes over the dates that are complete.
+    """
+    arrived = F.to_date("arrived_at")
+    dates = sorted(r[0] for r in deliveries.select(arrived).distinct().collect())  # at most the days of the calendar
+    for date in dates:
+        load_id = f"arrived-{date}"
+        if any(load_id in p.loads for p in store.parts("loads")):
+            continue
+        with store.change():
+            earlier = store.parts("kpi_hourly")
+            days = {str(day) for day in load_corrections(deliveries.where(arrived == date), store, load_id)}
+            before, after = (
+                store.rows([p for p in parts if p.day in days], KPI_SCHEMA) for parts in (earlier, store.parts("kpi_hourly"))
+            )
+            store.write_kpi_changes(kpi_changes(before, after).withColumn("load_date", F.lit(date)), load_id)
+
+
 def refresh_days(
     store: Store, days: Collection[dt.date] | None = None, *, mode: str = "replace", load_id: str | None = None
 ) -> None:

@@ -70,6 +70,11 @@ LOAD_SCHEMA = (
     "data_lines bigint, rejected_rows bigint, fact_rows bigint, repeat boolean, load_id string"
 )
 
+KPI_CHANGE_SCHEMA = (
+    "load_date date, DateTime_Key timestamp_ntz, NeAlias string, NeType string, change string, "
+    "RFInputPower double, MaxRxLevel double, RSL_Deviation double, load_id string"
+)
+
 CATALOG = "catalog.json"
 # Between the id of a set of deliveries and that of one of them.
 OF_SET = "@"
@@ -295,6 +300,10 @@ class Store:
             old = [p for p in self.parts(table) if p.day in replaced]
             self.swap(old, [p._replace(loads=()) for p in new])
 
+    def write_kpi_changes(self, changes: DataFrame, load_id: str) -> None:
+        """Store what load ``load_id`` changed in the hourly KPIs."""
+        self._write_load(changes, "kpi_changes", KPI_CHANGE_SCHEMA, load_id)
+
     def append_kpi_snapshot(self, kpis: DataFrame, grain: str, load_id: str) -> None:
         """Add ``kpis`` as load ``load_id``'s snapshot; earlier snapshots stay served."""
         df = kpis.select(*KPI_COLUMNS).withColumn("event_date", event_date("DateTime_Key"))

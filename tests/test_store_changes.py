@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
+from linkkpi.plans import jobs
 from linkkpi.plans.load import load_deliveries
 from linkkpi.plans.merge import fact_files, merge_files
 from linkkpi.plans.refresh import load_corrections, refresh_days
 from linkkpi.sinks.store import Store
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
+from linkkpi.sources.reference_sql import INBOX_RADIO_FACTS_SQL, INBOX_RF_FACTS_SQL
 from tests import feeds_fixture as fx
+from tests import oracle
 
 HEADER, GOOD_LINE = fx.RADIO_BODY.splitlines()[:2]
 
@@ -153,3 +157,19 @@ def test_second_writer_gets_an_error(spark, work_dir):
             store.write_file_rejects(schema, "mine")
             other.write_file_rejects(schema, "theirs")
     assert [r["load_id"] for r in store.read("file_rejects", "load_id string").collect()] == ["theirs"]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_merged_tables_hold_the_inbox_facts(spark, data_root, table_set):
+    """Rows, deliveries and levels per day equal those of the facts as SQL states them; files only get fewer."""
+    path = f"{data_root}/{table_set}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {table_set} tables")
+    sql = " UNION ALL ".join(
+        f"SELECT '{f.name}', CAST(DateTime_Key AS DATE), count(*), count(DISTINCT file_id), round(sum({f.measure}), 6) FROM ({q}) GROUP BY ALL"
+        for f, q in ((RADIO, INBOX_RADIO_FACTS_SQL), (RF, INBOX_RF_FACTS_SQL))
+    )
+    want = sorted(oracle.duck_rows(oracle.duck_connection(path), sql))
+    merged = jobs.fact_store_compaction_job(spark, path).collect()
+    assert sorted((r["feed"], r["event_date"], r["fact_rows"], r["deliveries"], round(r["level_sum"], 6)) for r in merged) == want
+    assert all(r["files_after"] == 1 <= r["deliveries"] <= r["files_before"] <= r["fact_rows"] for r in merged)
