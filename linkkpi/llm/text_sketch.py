@@ -45,9 +45,9 @@ _SKETCH = "array<struct<n:int,v:bigint>>"
 
 def paragraph_digests(text: Column) -> Column:
     """The set of digests of a text's paragraphs: 48 bits of hash, then 16 bits that check them."""
-    parts = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
-    # a text of marks alone is one part
-    parts = F.when((F.size(parts) == 0) & (text != ""), F.array(text)).otherwise(parts)
+    found = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+    # a text of marks alone is one part; bound by a lambda, the pattern runs once
+    parts = F.transform(F.array(found), lambda p: F.when((F.size(p) == 0) & (text != ""), F.array(text)).otherwise(p))[0]
 
     def digest(part: Column) -> Column:
         high = F.xxhash64(part).bitwiseAND(F.lit(-65536))
