@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from linkkpi.feeds import FEEDS, Feed
 from linkkpi.operators.facts import FACT, REJECT_REASONS, classify, fact_rows_per_reading, facts, rejects
 from linkkpi.sinks.store import OF_SET, Store
-from linkkpi.sources.inbox import data_lines, readings_from_lines, with_status
+from linkkpi.sources.deliveries import folder_lines
+from linkkpi.sources.inbox import data_lines, readings_from_lines, with_fields, with_status
 
 READING_LINEAGE = ("source_file", "line_no")
 LINE_LINEAGE = ("file_id", "line_no")
@@ -66,14 +67,15 @@ def load_readings(readings: DataFrame, feed: Feed, store: Store, load_id: str) -
         )
 
 
-def classified_lines(deliveries_with_status: DataFrame, feed: Feed) -> DataFrame:
+def classified_lines(deliveries_with_status: DataFrame, feed: Feed, lines: DataFrame | None = None) -> DataFrame:
     """Data lines of loaded deliveries of ``feed``, classified like landed readings.
 
-    A line whose field count differs from its header's is rejected first; a
+    They come from the deliveries' bodies, or from ``lines`` if those were read apart.  A line whose field count differs from its header's is rejected first; a
     NULL field then only means the file has no such column.
     """
-    files = deliveries_with_status.filter((F.col("status") == "loaded") & (F.col("feed") == feed.name))
-    readings = readings_from_lines(data_lines(files), feed)
+    of_feed = (F.col("status") == "loaded") & (F.col("feed") == feed.name)
+    data = data_lines(deliveries_with_status.where(of_feed)) if lines is None else with_fields(lines.where(of_feed))
+    readings = readings_from_lines(data, feed)
     return classify(readings, feed, nulls_are_short_rows=False, first_reason=F.col("_line_reason"))
 
 
@@ -118,7 +120,13 @@ def _columns_to_write(classified: DataFrame, feed: Feed) -> DataFrame:
 
 
 def load_deliveries(
-    deliveries: DataFrame, store: Store, load_id: str, *, skip_repeats: bool = False, apart: bool = False
+    deliveries: DataFrame,
+    store: Store,
+    load_id: str,
+    *,
+    skip_repeats: bool = False,
+    apart: bool = False,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Load a set of deliveries as one load and return its per-delivery report.
 
@@ -130,13 +138,24 @@ def load_deliveries(
 
     With ``apart``, one run loads every delivery as a load of its own, named
     ``<load_id>@<file_id>``.  Each has its own files and can be loaded again alone.
+
+    ``lines`` holds the lines of files that are read in blocks (``folder_lines``); the
+    deliveries' bodies are then only their headers.
     """
     with store.change():
-        _load(deliveries, store, load_id, skip_repeats, apart)
+        _load(deliveries, store, load_id, skip_repeats, apart, lines)
     return store.loads(load_id).drop("load_id")
 
 
-def _load(deliveries: DataFrame, store: Store, load_id: str, skip_repeats: bool, apart: bool) -> None:
+def load_folder(folder: str, store: Store, load_id: str, *, skip_repeats: bool = False) -> DataFrame:
+    """Load all raw files of a drop folder, of any size, as one load and return its per-delivery report."""
+    files, lines = folder_lines(store.spark, folder)
+    return load_deliveries(files, store, load_id, skip_repeats=skip_repeats, lines=lines)
+
+
+def _load(
+    deliveries: DataFrame, store: Store, load_id: str, skip_repeats: bool, apart: bool, lines: DataFrame | None
+) -> None:
     earlier = store.loads().where((F.col("load_id") != load_id) & ~F.col("load_id").startswith(load_id + OF_SET))
     files = with_status(deliveries)
     flags = repeat_flags(deliveries, earlier)
@@ -145,9 +164,11 @@ def _load(deliveries: DataFrame, store: Store, load_id: str, skip_repeats: bool,
     try:
         if skip_repeats:
             status = status.withColumn("status", F.when(F.col("repeat"), F.lit("skipped")).otherwise(F.col("status")))
-            files = files.join(status.where("repeat").select("file_id"), "file_id", "left_anti")
+            repeats = status.where("repeat").select("file_id")
+            files = files.join(repeats, "file_id", "left_anti")
+            lines = lines.join(repeats, "file_id", "left_anti") if lines is not None else None
         per_feed = {
-            feed.name: _columns_to_write(classified_lines(files, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
+            feed.name: _columns_to_write(classified_lines(files, feed, lines), feed).persist(StorageLevel.MEMORY_AND_DISK)
             for feed in FEEDS
         }
         try:

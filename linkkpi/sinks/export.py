@@ -7,10 +7,9 @@ the feed's dropped columns (any case), then the derived link columns.  An
 input column named like a derived one gets the suffix ``_src``.  Fields are
 not quoted and NULL is written as nothing.
 
-Each CSV is written as one text partition ``csv_name=<name>``:
-all rows of one input file go to one task (a file is a few thousand lines),
-sorted by line, and dynamic partition overwrite replaces exactly the CSVs
-that are written again.
+Each CSV is written as one text partition ``csv_name=<name>``, in one file unless
+it is very long.  Dynamic partition overwrite replaces exactly the CSVs that are
+written again.
 """
 
 from __future__ import annotations
@@ -20,8 +19,12 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import FEEDS, RADIO, Feed
 from linkkpi.operators.facts import classify, facts
+from linkkpi.operators.running import running_totals
 from linkkpi.sources.inbox import data_lines, header_fields, readings_from_lines, with_status
 
+# Lines of a staging CSV that stay in one file.
+PART_LINES = 1_000_000
+
 ADDED_LEADING = ("Network_SID", "DateTime_Key")
 
 
@@ -67,46 +70,42 @@ def latest_loaded(deliveries: DataFrame) -> DataFrame:
 
 
 def staging_lines(deliveries: DataFrame) -> DataFrame:
-    """``(csv_name, line_no, line)`` of every staging CSV the deliveries produce."""
-    files = latest_loaded(deliveries)
+    """``(csv_name, line_no, line)`` of every staging CSV the deliveries produce.
+
+    Each line carries its CSV's name from where the file is read.  Lines are numbered by
+    running totals over ranges, so a file of any length is numbered by many tasks.
+    """
+    name = F.regexp_replace("file_name", r"\.txt$", ".csv")
+    files = latest_loaded(deliveries).withColumn("csv_name", name)
     out = None
     for feed in FEEDS:
         of_feed = files.filter(F.col("feed") == feed.name)
         classified = classify(
-            readings_from_lines(data_lines(of_feed), feed),
+            readings_from_lines(data_lines(of_feed, "csv_name"), feed, "csv_name"),
             feed,
             nulls_are_short_rows=False,
             first_reason=F.col("_line_reason"),
         )
-        rows = facts(classified, feed, ("file_id", "line_no", "header", "fields"))
+        rows = facts(classified, feed, ("csv_name", "line_no", "header", "fields"))
         slot_pos = F.col("slot_pos") if feed is RADIO else F.lit(1)
-        body = rows.select(
-            "file_id",
-            F.col("line_no").alias("_src_line"),
-            slot_pos.alias("_slot"),
-            _fact_line(feed).alias("line"),
-        )
+        body = rows.select("csv_name", F.col("line_no").alias("src_line"), slot_pos.alias("slot"), _fact_line(feed).alias("line"))
         header = of_feed.select(
-            "file_id",
-            F.lit(0).alias("_src_line"),
-            F.lit(0).alias("_slot"),
-            header_fields("body").alias("header"),
-        ).select("file_id", "_src_line", "_slot", _header_line(feed).alias("line"))
+            "csv_name", F.lit(0).alias("src_line"), F.lit(0).alias("slot"), header_fields("body").alias("header")
+        ).select("csv_name", "src_line", "slot", _header_line(feed).alias("line"))
         part = header.unionByName(body)
         out = part if out is None else out.unionByName(part)
-    names = files.select("file_id", F.regexp_replace("file_name", r"\.txt$", ".csv").alias("csv_name"))
-    order = Window.partitionBy("csv_name").orderBy("_src_line", "_slot")
-    return (
-        out.join(names, "file_id")
-        .withColumn("line_no", F.row_number().over(order).cast("int"))
-        .select("csv_name", "line_no", "line")
-    )
+    numbered = running_totals(out.withColumn("one", F.lit(1)), ["src_line", "slot"], {"line_no": "one"}, group="csv_name")
+    return numbered.select("csv_name", F.col("line_no").cast("int"), "line")
 
 
-def write_staging_csv(lines: DataFrame, out_dir: str) -> None:
-    """Write one CSV per ``csv_name``, in line order, replacing earlier CSVs of the same names."""
+def write_staging_csv(lines: DataFrame, out_dir: str, part_lines: int = PART_LINES) -> None:
+    """Write one CSV per ``csv_name``, in line order, replacing earlier CSVs of the same names.
+
+    A CSV of more than ``part_lines`` lines may be cut into several files, whose names are in the order of the lines.
+    """
+    cut = F.floor((F.col("line_no") - 1) / part_lines)
     (
-        lines.repartition("csv_name")
+        lines.repartitionByRange("csv_name", cut)
         .sortWithinPartitions("csv_name", "line_no")
         .select("csv_name", "line")
         .write.mode("overwrite")
@@ -118,10 +117,17 @@ def write_staging_csv(lines: DataFrame, out_dir: str) -> None:
 
 def read_staging_csv(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read written staging CSVs back as ``(csv_name, line_no, line)``."""
-    whole = spark.read.text(out_dir, wholetext=True)
-    return whole.select(
-        "csv_name", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("_idx", "line")
-    ).select("csv_name", (F.col("_idx") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.text(out_dir, wholetext=True).select(
+        "csv_name",
+        F.col("_metadata.file_name").alias("file"),
+        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("at", "line"),
+    )
+    earlier = Window.partitionBy("csv_name").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    files = lines.groupBy("csv_name", "file").agg(F.count(F.lit(1)).alias("n"))
+    before = files.select("csv_name", "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(before, ["csv_name", "file"]).select(
+        "csv_name", (F.col("before") + F.col("at") + 1).cast("int").alias("line_no"), "line"
+    )
 
 
 def write_json_lines(records: DataFrame, out_dir: str, column: str = "record") -> None:

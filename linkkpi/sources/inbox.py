@@ -8,8 +8,9 @@ same way in both.
 
 Files are comma-separated text with a header line and no quoting.  Columns
 are located by each file's own header (exact case, first match wins), which
-is resolved once per file before its lines are exploded.  Each file must fit
-in one task's memory; feed files are a few thousand lines.
+is resolved once per file before its lines are exploded.  A delivery row holds a
+whole file, so each must fit in one task's memory; ``deliveries.folder_lines`` reads
+larger files line by line.
 """
 
 from __future__ import annotations
@@ -106,8 +107,8 @@ def accepted(deliveries: DataFrame, feed: Feed | None = None) -> DataFrame:
     return loaded
 
 
-def data_lines(files: DataFrame) -> DataFrame:
-    """Non-empty data lines of the given files with the file's header fields.
+def data_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Non-empty data lines of the given files with the file's header fields and its columns ``carried``.
 
     The header and the line array are computed once per file, in a
     projection below the explode; the body itself is not carried into the
@@ -117,13 +118,18 @@ def data_lines(files: DataFrame) -> DataFrame:
     per_file = files.select(
         "file_id",
         "feed",
+        *carried,
         header_fields("body").alias("header"),
         body_lines("body").alias("_lines"),
-    ).select("file_id", "feed", "header", F.posexplode("_lines").alias("_idx", "line"))
-    lines = per_file.filter((F.col("_idx") > 0) & (F.col("line") != "")).select(
-        "file_id", "feed", (F.col("_idx") + 1).cast("int").alias("line_no"), "line", "header"
+    ).select("file_id", "feed", *carried, "header", F.posexplode("_lines").alias("_idx", "line"))
+    return with_fields(
+        per_file.select("file_id", "feed", *carried, (F.col("_idx") + 1).cast("int").alias("line_no"), "line", "header")
     )
-    return lines.withColumn("fields", F.split("line", ","))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The non-empty data lines among ``lines`` with their ``fields``."""
+    return lines.where("line_no > 1 AND line != ''").withColumn("fields", F.split("line", ","))
 
 
 def scan(deliveries: DataFrame) -> DataFrame:
@@ -150,7 +156,7 @@ def _lookup_header(header: Column, feed: Feed) -> Column:
     return header
 
 
-def readings_from_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+def readings_from_lines(lines: DataFrame, feed: Feed, *carried: str) -> DataFrame:
     """Data lines shaped like a landed readings table of ``feed``.
 
     Each reading column takes the field at the first header position holding
@@ -164,6 +170,7 @@ def readings_from_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     ]
     return lines.select(
         "file_id",
+        *carried,
         "line_no",
         "line",
         "header",
