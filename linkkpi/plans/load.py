@@ -127,6 +127,7 @@ def load_deliveries(
     skip_repeats: bool = False,
     apart: bool = False,
     lines: DataFrame | None = None,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
     """Load a set of deliveries as one load and return its per-delivery report.
 
@@ -140,10 +141,14 @@ def load_deliveries(
     ``<load_id>@<file_id>``.  Each has its own files and can be loaded again alone.
 
     ``lines`` holds the lines of files that are read in blocks (``folder_lines``); the
-    deliveries' bodies are then only their headers.
+    deliveries' bodies are then only their headers.  ``repeats`` (file_id, repeat) says
+    which names came before, where the caller knows; else the earlier loads are read.
     """
     with store.change():
-        _load(deliveries, store, load_id, skip_repeats, apart, lines)
+        if repeats is None:
+            same = (F.col("load_id") == load_id) | F.col("load_id").startswith(load_id + OF_SET)
+            repeats = repeat_flags(deliveries, store.loads().where(~same))
+        _load(deliveries, store, load_id, repeats, skip_repeats, apart, lines)
     return store.loads(load_id).drop("load_id")
 
 
@@ -154,11 +159,15 @@ def load_folder(folder: str, store: Store, load_id: str, *, skip_repeats: bool =
 
 
 def _load(
-    deliveries: DataFrame, store: Store, load_id: str, skip_repeats: bool, apart: bool, lines: DataFrame | None
+    deliveries: DataFrame,
+    store: Store,
+    load_id: str,
+    flags: DataFrame,
+    skip_repeats: bool,
+    apart: bool,
+    lines: DataFrame | None,
 ) -> None:
-    earlier = store.loads().where((F.col("load_id") != load_id) & ~F.col("load_id").startswith(load_id + OF_SET))
     files = with_status(deliveries)
-    flags = repeat_flags(deliveries, earlier)
     # bodies stay out of what is kept and joined: each feed's lines are read from the deliveries once
     status = kept = files.drop("body").join(flags, "file_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
     try:

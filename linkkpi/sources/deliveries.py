@@ -68,8 +68,17 @@ def inbox_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return _from_files(reader.load(folder))
 
 
-def folder_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The raw files of a drop folder, read in blocks, so that a file may be larger than any task's memory.
+def folder_arrivals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The names of a drop folder's files as a stream, with path and length; no content is read."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(*_file_columns(), "path", "length")
+
+
+def folder_lines(spark: SparkSession, folder: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The raw files of a drop folder, or of a list of paths, read in blocks: a file may exceed any task's memory.
 
     Returns the deliveries, whose ``body`` is only the header line, and all lines with their
     file's ``feed``, ``status`` and ``header`` fields.  A block's lines are consecutive where it is

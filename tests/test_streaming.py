@@ -13,7 +13,7 @@ from linkkpi.plans.refresh import refresh_days
 from linkkpi.sinks.store import Store
 from linkkpi.sources.deliveries import delivery_record_stream, inbox_folder, inbox_folder_stream
 from linkkpi.sources.inbox import DELIVERY_SCHEMA
-from linkkpi.streaming.ingest import run_available
+from linkkpi.streaming.ingest import run_available, start_folder_ingest
 from tests import feeds_fixture as fx
 
 # A repeated name, delivered later with a changed line; the stream must skip it.
@@ -114,3 +114,26 @@ def test_folder_of_raw_files_is_loaded_once_through_a_restart(spark, work_dir):
     refresh_days(store)
     served = {(r[0], r[1], r[2]): r[4] for r in store.kpis("hourly").collect()}
     assert served[(fx.H1, "NE1", "T1")] == -43.0
+
+
+def test_names_seen_are_kept_through_restarts(spark, work_dir):
+    """A name is loaded once, whichever folder it lands in; the earlier loads are not read to know it."""
+    store = Store(spark, f"{work_dir}/store")
+
+    def run(day, rows):
+        os.makedirs(f"{work_dir}/inbox/{day}")
+        for _, name, _, body in rows:
+            with open(f"{work_dir}/inbox/{day}/{name}", "w", encoding="utf-8") as out:
+                out.write(body)
+        query = start_folder_ingest(f"{work_dir}/inbox/*", store, f"{work_dir}/checkpoint", available_now=True)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run("one", [*fx.FIRST, (9, "SOEM1_TN_RFInputPower_empty.txt", None, "")])
+    with store.change():
+        store.swap(store.parts("loads"), [])
+    run("two", [*fx.LATE, *REPEAT])
+    loads = sorted((r["file_name"], r["status"]) for r in store.loads().collect())
+    assert loads == sorted([(fx.LATE_NAME, "loaded"), (fx.RADIO_NAME, "skipped")])
+    served = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in store.kpis("hourly").select(*KPI_COLUMNS).collect()}
+    assert served == {**fx.HOURLY, (fx.H1, "NE1", "T1"): (-41.0, -43.0, 2.0)}
