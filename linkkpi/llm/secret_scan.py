@@ -42,6 +42,16 @@ EXAMPLE_OWNERS = 3
 _SPAN = "array<struct<start:int,kind_no:int,kind:string,stop:int,value:string>>"
 
 
+def _running_sums(lengths: Column) -> Column:
+    """Each element of an array plus all before it, in as many passes as the size has binary digits."""
+    steps = F.transform(
+        F.sequence(F.lit(0), F.ceil(F.log2(F.size(lengths))).cast("int")), lambda k: F.call_function("shiftleft", F.lit(1), k)
+    )
+    return F.aggregate(
+        steps, lengths, lambda sums, step: F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - step), F.lit(0)))
+    )
+
+
 def _spans(text: Column, kind_no: int, kind: str) -> Column:
     """Spans of one kind with code point offsets, end exclusive.
 
@@ -54,28 +64,27 @@ def _spans(text: Column, kind_no: int, kind: str) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"),
     )
-    none = F.array().cast(_SPAN)
 
-    def walk(f: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def placed(f: Column) -> Column:
+        lengths = F.transform(f["hits"], lambda hit, i: F.length(hit) + F.length(F.get(f["gaps"], i)))
+        return F.transform(F.array(_running_sums(lengths)), lambda ends: spans(f, ends))[0]
 
-        def step(s: Column, i: Column) -> Column:
-            begin = s["at"] + F.length(F.get(f["gaps"], i))
-            end = begin + F.length(F.get(f["hits"], i))
-            value = F.get(f["values"], i)
-            span = F.struct(
-                begin.alias("start"),
+    def spans(f: Column, ends: Column) -> Column:
+        def span(i: Column) -> Column:
+            end, value = F.get(ends, i), F.get(f["values"], i)
+            return F.struct(
+                (end - F.length(F.get(f["hits"], i))).alias("start"),
                 F.lit(kind_no).alias("kind_no"),
                 F.lit(kind).alias("kind"),
                 end.alias("stop"),
                 F.sha2(value, 256).alias("value"),
             )
-            added = F.when(F.length(value) >= least, F.concat(s["spans"], F.array(span))).otherwise(s["spans"])
-            return F.struct(end.alias("at"), added.alias("spans"))
 
-        return F.aggregate(F.sequence(F.lit(0), F.size(f["hits"]) - 1), start, step, lambda s: s["spans"])
+        every = F.sequence(F.lit(0), F.size(f["hits"]) - 1)
+        return F.transform(F.filter(every, lambda i: F.length(F.get(f["values"], i)) >= least), span)
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.transform(F.array(found), walk)[0]).otherwise(none)
+    none = F.array().cast(_SPAN)
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.transform(F.array(found), placed)[0]).otherwise(none)
 
 
 def _joined(spans: Column) -> Column:
