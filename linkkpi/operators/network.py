@@ -104,6 +104,11 @@ def link_outages(radio_readings: DataFrame) -> DataFrame:
     )
 
 
+def element_name(alias: Column | str) -> Column:
+    """What all spellings of an element's alias have in common: no upper case, no white space at the ends."""
+    return F.lower(F.regexp_replace(alias, r"(?U)^\s+|\s+\z", ""))
+
+
 def element_register(readings: DataFrame) -> DataFrame:
     """Every spelling of an element's alias with its element, usual type and time in service.
 
@@ -111,13 +116,12 @@ def element_register(readings: DataFrame) -> DataFrame:
     white space at the ends name one element, which takes its most frequent spelling.  The readings are
     reduced to one row for each spelling and type before the elements are compared.
     """
-    name = F.lower(F.regexp_replace("NeAlias", r"(?U)^\s+|\s+\z", ""))
     at = datetime_key("Time")
     spellings = (
         readings.where("NeAlias IS NOT NULL")
         .groupBy("NeAlias", "NeType")
         .agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"), F.max(at).alias("last"))
-        .withColumn("name", name)
+        .withColumn("name", element_name("NeAlias"))
         .repartition("name")
     )
     whole = Window.partitionBy("name")

@@ -23,16 +23,18 @@ from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
 from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, repeat_flags, run_together
 from linkkpi.plans.merge import fact_files, merge_files
+from linkkpi.plans.recovery import recover
 from linkkpi.plans.refresh import cut_over, load_arrivals, load_corrections, refresh_days
 from linkkpi.session import new_work_dir, saved
 from linkkpi.sinks.export import read_staging_csv, staging_lines, write_json_lines, write_staging_csv
-from linkkpi.sinks.store import KPI_CHANGE_SCHEMA, Store
+from linkkpi.sinks.store import KPI_CHANGE_SCHEMA, Store, fact_table
 from linkkpi.sources import inbox
 from linkkpi.sources.tables import deliveries, read_table, readings
 
 HISTORY_LOAD = "history"
 INBOX_LOAD = "inbox"
 REDELIVERED_LOAD = "redelivered"
+RECOVERED_LOAD = "recovered"
 
 
 def _store(spark: SparkSession, purpose: str) -> Store:
@@ -408,6 +410,21 @@ def kpi_change_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("kpi_changes", KPI_CHANGE_SCHEMA).drop("load_id")
 
 
+def quarantine_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all deliveries, then recover what can be mended of those rejected; return the recovered facts."""
+    store, _ = _history_plus_inbox(spark, tables_dir)
+    recover(deliveries(spark, tables_dir), saved(element_register_job(spark, tables_dir), "register"), store, RECOVERED_LOAD)
+    columns = ("file_id", "line_no", "feed", "DateTime_Key", "NeAlias", "NeType", "Slot", "Port", "level")
+    radio, rf = (
+        store.read(*fact_table(f), load_id=RECOVERED_LOAD)
+        .withColumn("feed", F.lit(f.name))
+        .withColumnRenamed(f.measure, "level")
+        .select(*columns)
+        for f in (RADIO, RF)
+    )
+    return radio.union(rf)
+
+
 def _append_mode_store(spark: SparkSession, tables_dir: str) -> Store:
     """Legacy-style snapshots: after the history load and after the inbox load, the recomputed
     hourly KPIs of the days each touched are appended."""
