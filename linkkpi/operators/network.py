@@ -145,22 +145,19 @@ def element_register(readings: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def network_islands(radio_facts: DataFrame, register: DataFrame) -> DataFrame:
-    """The island of each element with radio facts: all elements it reaches through radio links.
+def link_ends(links: DataFrame) -> DataFrame:
+    """The terminals (``end``) of each element's links: its own, and with ``far`` those at their other ends."""
+    near = F.struct(F.col("TID").alias("end"), F.lit(False).alias("far"))
+    far = F.struct(F.col("FarEndTID").alias("end"), F.lit(True).alias("far"))
+    return links.select("element", F.explode(F.array(near, far)).alias("e")).select("element", "e.end", "e.far").distinct()
+
 
-    Two elements are linked when the far end of one is a terminal of the other.  Elements that meet at a
-    terminal are linked to the smallest of them there, so a hub gives links in proportion to its size.
+def islands(ends: DataFrame) -> DataFrame:
+    """The island of each element in ``ends``, a stored table as ``link_ends`` gives it.
+
+    Elements that meet at a terminal are linked to the smallest of them there, so a hub gives links in
+    proportion to its size.
     """
-    ends = saved(
-        radio_facts.select("NeAlias", "TID", "FarEndTID")
-        .distinct()
-        .join(register.select("NeAlias", "element"), "NeAlias")
-        .select("element", F.explode(F.array(F.struct(F.col("TID").alias("end"), F.lit(False).alias("far")),
-                                             F.struct(F.col("FarEndTID").alias("end"), F.lit(True).alias("far")))).alias("e"))
-        .select("element", "e.end", "e.far")
-        .distinct(),
-        "link-ends",
-    )
     met = (
         ends.where("end != ''")
         .groupBy("end")
@@ -177,6 +174,15 @@ def network_islands(radio_facts: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
+def network_islands(radio_facts: DataFrame, register: DataFrame) -> DataFrame:
+    """The island of each element with radio facts: all elements it reaches through radio links.
+
+    Two elements are linked when the far end of one is a terminal of the other.
+    """
+    links = radio_facts.select("NeAlias", "TID", "FarEndTID").distinct()
+    return islands(saved(link_ends(links.join(register.select("NeAlias", "element"), "NeAlias")), "link-ends"))
+
+
 def settled(value: Column) -> Column:
     """``value``, or 0 where it is only a rounding error."""
     return F.when(F.abs(value) <= NEGLIGIBLE, F.lit(0.0)).otherwise(value)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF, Feed
 from linkkpi.operators import kpi as kpi_ops
-from linkkpi.operators import legacy, network, reports
+from linkkpi.operators import legacy, network, reports, resilience
 from linkkpi.operators.audit import repeat_files
 from linkkpi.operators.facts import classify, facts, rejects, row_counts
 from linkkpi.plans.load import classified_lines, line_rejects, load_deliveries, load_readings, repeat_flags, run_together
@@ -221,6 +221,23 @@ def network_islands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.network_islands(_facts_in_flight(spark, tables_dir, RADIO), element_register_job(spark, tables_dir))
 
 
+def _radio_links(spark: SparkSession, tables_dir: str, register: DataFrame) -> DataFrame:
+    return resilience.radio_links(_facts_in_flight(spark, tables_dir, RADIO), register)
+
+
+def single_points_of_failure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements whose loss would split their island."""
+    return resilience.single_points_of_failure(_radio_links(spark, tables_dir, element_register_job(spark, tables_dir)))
+
+
+def outage_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements that link outages cut off from the main part of their island, and when."""
+    register = saved(element_register_job(spark, tables_dir).select("NeAlias", "element"), "register")
+    named = readings(spark, tables_dir, RADIO).join(register, "NeAlias").withColumn("NeAlias", F.col("element"))
+    outages = network.link_outages(named).withColumnRenamed("NeAlias", "element")
+    return resilience.outage_reach(_radio_links(spark, tables_dir, register), outages)
+
+
 def hop_level_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the received levels at both ends of each radio hop compare."""
     return network.hop_level_balance(_facts_in_flight(spark, tables_dir, RADIO))
