@@ -93,6 +93,29 @@ def kpi_hourly(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
     )
 
 
+def kpi_hourly_with_new_facts(
+    hourly: DataFrame, rf_facts: DataFrame, radio_facts: DataFrame, new_rf: DataFrame, new_radio: DataFrame
+) -> DataFrame:
+    """``kpi_hourly`` of all facts, from the ``hourly`` rows that the facts gave before the new ones came.
+
+    Facts that are added can only raise a maximum.  So only the join keys of the new facts are
+    joined again, with all facts that have them, and the old maxima stand for all other keys.
+    ``rf_facts`` and ``radio_facts`` include the new facts.
+    """
+    keys = list(JOIN_KEYS)
+    touched = new_rf.select(*keys).union(new_radio.select(*keys)).distinct()
+    gained = kpi_hourly(*[
+        facts.select(*keys, *rest).join(touched, keys, "left_semi")
+        for facts, rest in ((rf_facts, ("NeType", "RFInputPower")), (radio_facts, ("MaxRxLevel",)))
+    ])
+    return _finish(
+        hourly.select(*KPI_COLUMNS)
+        .unionByName(gained)
+        .groupBy("DateTime_Key", *DIMENSIONS)
+        .agg(F.max("RFInputPower").alias("RFInputPower"), F.max("MaxRxLevel").alias("MaxRxLevel"))
+    )
+
+
 def with_pairs(hourly: DataFrame, rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
     """Hourly KPI rows with ``pairs``, the number of ``link_join`` rows behind each.
 

@@ -3,23 +3,25 @@
 The KPI join key includes the measurement time, so days are independent: a
 day's KPIs depend only on that day's facts.  A refresh therefore recomputes
 just the days some load touched, reading only those days' files, and replaces just
-those days of the KPI tables.  Data of any lateness is accepted; there is no watermark.
+those days of the KPI tables.  Where a day only gained facts, its KPIs are brought up to
+date from the new facts and those they pair with; where it lost some, they are built anew.  Data of any lateness is accepted; there is no watermark.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
 from linkkpi.functions import event_date
-from linkkpi.operators.kpi import kpi_changes, kpi_daily_from_hourly, kpi_hourly
+from linkkpi.operators.kpi import kpi_changes, kpi_daily_from_hourly, kpi_hourly, kpi_hourly_with_new_facts
 from linkkpi.plans.load import load_deliveries
 from linkkpi.session import saved
-from linkkpi.sinks.store import KPI_SCHEMA, Store
+from linkkpi.sinks.store import KPI_SCHEMA, Store, fact_table
 
 
 def load_and_refresh(store: Store, load_id: str, load: Callable[[], object], *, mode: str = "replace") -> None:
@@ -90,28 +92,60 @@ def load_arrivals(deliveries: DataFrame, store: Store) -> None:
 def refresh_days(
     store: Store, days: Collection[dt.date] | None = None, *, mode: str = "replace", load_id: str | None = None
 ) -> None:
-    """Recompute hourly then daily KPIs for ``days`` (all days when None) and store them.
+    """Bring hourly then daily KPIs of ``days`` (all days with facts when None) in line with the facts.
 
     Only the files of those days are listed and read.  ``mode='replace'`` replaces
-    them in both KPI tables.  ``mode='append'`` adds them as load ``load_id``'s
-    snapshot, keeping every earlier snapshot, as the legacy store did.
+    the days that are out of date in both KPI tables.  ``mode='append'`` recomputes all
+    and adds them as load ``load_id``'s snapshot, keeping every earlier snapshot, as the
+    legacy store did.
     """
     if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
     if mode == "append" and not load_id:
         raise ValueError("append mode needs the load_id of the snapshot")
-    hourly = kpi_hourly(store.facts(RF, days), store.facts(RADIO, days))
     with store.change():
         if mode == "replace":
-            store.replace_kpi_days(hourly, "hourly", days)
-            written = store.kpis("hourly", days=days).select(*KPI_COLUMNS)
-            store.replace_kpi_days(kpi_daily_from_hourly(written), "daily", days)
+            anew, grown = _outdated(store, store.fact_days() if days is None else days)
+            hourly = []
+            if anew:
+                hourly.append(kpi_hourly(store.facts(RF, anew), store.facts(RADIO, anew)))
+            if grown:
+                hourly.append(_with_added_facts(store, grown))
+            if hourly:
+                days = [*anew, *grown]
+                store.replace_kpi_days(reduce(DataFrame.unionByName, hourly), "hourly", days, from_facts=True)
+                written = store.kpis("hourly", days=days).select(*KPI_COLUMNS)
+                store.replace_kpi_days(kpi_daily_from_hourly(written), "daily", days)
         else:
+            hourly = kpi_hourly(store.facts(RF, days), store.facts(RADIO, days))
             store.append_kpi_snapshot(hourly, "hourly", load_id)
             written = store.kpis("hourly", snapshots=True, days=days).where(F.col("load_id") == load_id)
             store.append_kpi_snapshot(kpi_daily_from_hourly(written.select(*KPI_COLUMNS)), "daily", load_id)
 
 
+def _outdated(store: Store, days: Collection[dt.date]) -> tuple[list[dt.date], dict[dt.date, set[str]]]:
+    """The days whose KPIs must be built anew, and those that only gained facts, with the folders of the new facts."""
+    built_from = {p.day: set(p.loads) for p in store.parts("kpi_hourly")}
+    anew, grown = [], {}
+    for day in sorted(set(days)):
+        known, current = built_from.get(str(day)), store.fact_folders(day)
+        if not known or not known <= current:
+            anew.append(day)
+        elif known != current:
+            grown[day] = current - known
+    return anew, grown
+
+
+def _with_added_facts(store: Store, grown: dict[dt.date, set[str]]) -> DataFrame:
+    """Hourly KPIs of days that only gained facts."""
+    added = {(str(day), folder) for day, folders in grown.items() for folder in folders}
+    tables = [fact_table(feed) for feed in (RF, RADIO)]
+    new = [store.rows([p for p in store.parts(t) if (p.day, p.folder) in added], schema) for t, schema in tables]
+    return kpi_hourly_with_new_facts(
+        store.kpis("hourly", days=grown), store.facts(RF, grown), store.facts(RADIO, grown), *new
+    )
+
+
 def cut_over(store: Store, legacy: DataFrame) -> DataFrame:
     """Fill the days for which the store has no KPIs with ``legacy`` KPI rows; return both tables' rows.
 

@@ -6,7 +6,8 @@ Tables under one root folder (a path on the cluster's shared file system):
 * ``radio_rejects``, ``rf_rejects`` (rows of landed readings), ``line_rejects`` (lines of
   delivered files), ``file_rejects`` (delivered files whose header lacks a required
   column) and ``loads`` (one row per delivery).
-* ``kpi_hourly``, ``kpi_daily`` -- the current KPI rows by ``event_date``.
+* ``kpi_hourly``, ``kpi_daily`` -- the current KPI rows by ``event_date``.  In place of loads, the
+  catalog names the folders of facts that a day's hourly rows were built from.
 * ``kpi_hourly_snapshots``, ``kpi_daily_snapshots`` -- what append mode adds, as the legacy store did.
 * ``kpi_changes`` -- what each load changed in the hourly KPIs.
 
@@ -37,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkkpi.feeds import KPI_COLUMNS, RADIO, Feed
+from linkkpi.feeds import KPI_COLUMNS, RADIO, RF, Feed
 from linkkpi.functions import event_date
 from linkkpi.sinks.files import matching, read_text, replace_text
 
@@ -289,8 +290,17 @@ class Store:
                     days |= {p.day for p in old if by_day}
         return sorted(dt.date.fromisoformat(day) for day in days)
 
-    def replace_kpi_days(self, kpis: DataFrame, grain: str, days: Collection[dt.date] | None = None) -> None:
-        """Replace the days present in ``kpis``, and all of ``days``, in the ``grain`` KPI table; other days stay."""
+    def fact_folders(self, day: dt.date) -> set[str]:
+        """The folders that hold a day's facts, of both feeds."""
+        return {p.folder for feed in (RADIO, RF) for p in self.parts(fact_table(feed)[0]) if p.day == str(day)}
+
+    def replace_kpi_days(
+        self, kpis: DataFrame, grain: str, days: Collection[dt.date] | None = None, from_facts: bool = False
+    ) -> None:
+        """Replace the days present in ``kpis``, and all of ``days``, in the ``grain`` KPI table; other days stay.
+
+        ``from_facts`` says that ``kpis`` take in all facts that the store has for their days.
+        """
         table = f"kpi_{grain}"
         df = kpis.select(*KPI_COLUMNS, event_date("DateTime_Key").alias("event_date"), F.lit("current").alias("part"))
         with self.change():
@@ -298,7 +308,8 @@ class Store:
             new = self.write_parts(df.hint("rebalance", "event_date"), table, by_day=True)
             replaced = {p.day for p in new} | {str(day) for day in days or ()}
             old = [p for p in self.parts(table) if p.day in replaced]
-            self.swap(old, [p._replace(loads=()) for p in new])
+            built_from = {p.day: self.fact_folders(dt.date.fromisoformat(p.day)) if from_facts else () for p in new}
+            self.swap(old, [p._replace(loads=tuple(sorted(built_from[p.day]))) for p in new])
 
     def write_kpi_changes(self, changes: DataFrame, load_id: str) -> None:
         """Store what load ``load_id`` changed in the hourly KPIs."""
