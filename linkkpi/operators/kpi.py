@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linkkpi.feeds import KPI_COLUMNS
 from linkkpi.functions import day_start, hour_start
+from linkkpi.session import saved
 
 JOIN_KEYS = ("DateTime_Key", "NeAlias", "Slot", "Port")
 DIMENSIONS = ("NeAlias", "NeType")
@@ -103,7 +104,8 @@ def kpi_hourly_with_new_facts(
     ``rf_facts`` and ``radio_facts`` include the new facts.
     """
     keys = list(JOIN_KEYS)
-    touched = new_rf.select(*keys).union(new_radio.select(*keys)).distinct()
+    # stored first, so that Spark knows their size: when they are few, the other facts are not shuffled
+    touched = saved(new_rf.select(*keys).union(new_radio.select(*keys)).distinct(), "new-keys")
     gained = kpi_hourly(*[
         facts.select(*keys, *rest).join(touched, keys, "left_semi")
         for facts, rest in ((rf_facts, ("NeType", "RFInputPower")), (radio_facts, ("MaxRxLevel",)))

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from linkkpi.feeds import KPI_COLUMNS, RADIO, RF
-from linkkpi.operators.kpi import kpi_daily, kpi_hourly
+from linkkpi.operators.kpi import kpi_daily, kpi_hourly, kpi_hourly_with_new_facts
 from linkkpi.plans import refresh
 from linkkpi.sinks.store import Store
 
@@ -65,3 +65,11 @@ def test_rows_from_elsewhere_are_not_built_upon(spark, work_dir):
         store.write_facts(_facts(spark, rng, feed, (0,)), feed, "a")
     refresh.refresh_days(store)
     assert _sorted(store.kpis("hourly")) == _sorted(kpi_hourly(store.facts(RF), store.facts(RADIO)))
+
+
+def test_few_new_facts_leave_the_others_in_place(spark):
+    rng = random.Random(3)
+    rf, radio = (_facts(spark, rng, feed, (0,)) for feed in (RF, RADIO))
+    grown = kpi_hourly_with_new_facts(kpi_hourly(rf, radio), rf, radio, rf.limit(1), radio.limit(0))
+    plan = grown._jdf.queryExecution().executedPlan().toString()
+    assert sum("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines()) == 2
