@@ -4,18 +4,21 @@ A fingerprint has 64 bits; each is the majority of that bit over the XXH64
 hashes of the text's word shingles.  Two documents are near duplicates if
 their fingerprints differ in at most ``max_bits`` bits.
 
-To find them without comparing all pairs, each distinct fingerprint is cut into
-segments, and in each segment the Hamming ball of half the allowed distance is
-enumerated.  Every member of the ball, with the other segments' bits, is an
-entry of the index.  Two fingerprints within the allowed distance share an
-entry half-way between them.  All fingerprints at one entry are near each
-other, so linking each with the smallest there keeps every group together: the
-number of links grows with the number of fingerprints, not with its square.
+To find them without comparing all pairs, fingerprints are cut into segments, and
+each segment has a table of its own.  Two fingerprints within the allowed distance
+differ little in at least one segment, so each fingerprint enumerates the small
+Hamming ball around each of its segments and looks the members up in that segment's
+table.  What it finds there is verified by the distance of the whole fingerprints.
+
+A larger number of segments makes the balls smaller and the tables' lists longer; the
+links are the same.  Two segments of 32 bits keep the lists short up to billions of
+fingerprints.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,35 +75,59 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return rows.mapInArrow(_fold, "doc_id long, fingerprint long")
 
 
-def _ball(fingerprint: Column, max_bits: int, segments: int) -> Column:
-    """Index entries of a fingerprint: the Hamming ball of half the allowed distance within each segment."""
-    width = 64 // segments
-    flips = [F.shiftleft(F.lit(1).cast("long"), s * width + i) for s in range(segments) for i in range(width)]
-    entries = [fingerprint]
-    if max_bits >= 2:
-        entries += [fingerprint.bitwiseXOR(f) for f in flips]
-    return F.array(*entries)
+def segment_balls(max_bits: int, segments: int) -> list[tuple[int, list[int]]]:
+    """For each segment to look up, the bits it covers and the ball to enumerate, as bits to flip.
+
+    With ``max_bits = radius * segments + rest``, fingerprints that differ by more than
+    ``radius`` in each of the first ``rest + 1`` segments and by ``radius`` or more in
+    each of the others are further apart than ``max_bits``.  So the others need a ball
+    of ``radius - 1`` only, and none if that is negative.  Numbers are signed.
+    """
+    radius, rest = divmod(max_bits, segments)
+    balls = []
+    for s in range(segments):
+        bits = [_signed(1 << b) for b in range(64 * s // segments, 64 * (s + 1) // segments)]
+        reach = radius if s <= rest else radius - 1
+        if reach >= 0:
+            balls.append((sum(bits), [sum(flips) for n in range(reach + 1) for flips in combinations(bits, n)]))
+    return balls
+
+
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """Links (a, b) between the ids of distinct fingerprints that join all pairs within ``max_bits`` bits.
+    """Links (a, b) between the ids of all fingerprints at most ``max_bits`` apart, each with a < b.
 
-    ``prints`` has a distinct fingerprint and an id in each row.  At most 65
-    fingerprints can lie at one entry, so collecting them is bounded.
-    ``max_bits`` is 0 or 2.
+    ``prints`` has a distinct fingerprint and an id in each row.  A fingerprint has
+    a limited number of others within the distance, however large its group is, so
+    the links grow with the fingerprints and not with their square.
     """
-    if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2")
-    member = F.struct("id", "fingerprint")
-    return (
-        prints.select(member.alias("m"), F.explode(_ball(F.col("fingerprint"), max_bits, segments)).alias("entry"))
-        .groupBy("entry")
-        .agg(F.collect_list("m").alias("found"))
-        .where(F.size("found") > 1)
-        .select(F.array_min("found").alias("first"), F.explode("found").alias("m"))
-        .where(F.expr(f"m.id != first.id AND bit_count(m.fingerprint ^ first.fingerprint) <= {max_bits}"))
-        .select(F.col("first.id").alias("a"), F.col("m.id").alias("b"))
-    )
+    if not 0 <= max_bits < 64 or not 1 <= segments <= 64:
+        raise ValueError("max_bits must be from 0 to 63, and segments from 1 to 64")
+    balls = segment_balls(max_bits, segments)
+    # a row becomes many lookups, so the rows are spread over all tasks first
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.select("fingerprint", "id").repartition(tasks, "fingerprint")
+
+    def entries(looks_up: bool) -> Column:
+        part = F.col("fingerprint").bitwiseAND
+        return F.inline(
+            F.array(
+                *(
+                    F.struct(F.lit(s).alias("segment"), part(F.lit(covers)).bitwiseXOR(F.lit(flips)).alias("value"))
+                    for s, (covers, ball) in enumerate(balls)
+                    for flips in (ball if looks_up else [0])
+                )
+            )
+        )
+
+    tables = prints.select(F.col("fingerprint").alias("other"), F.col("id").alias("b"), entries(looks_up=False))
+    lookups = prints.select("fingerprint", F.col("id").alias("a"), entries(looks_up=True))
+    near = F.expr(f"a < b AND bit_count(fingerprint ^ other) <= {max_bits}")
+    matches = lookups.join(tables, ["segment", "value"]).where(near)
+    return matches.select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

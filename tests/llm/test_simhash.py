@@ -49,9 +49,21 @@ def test_equals_brute_force(spark):
     assert simhash.near_duplicates(table.limit(0)).count() == 0
 
 
-def test_links_at_two_bits_in_one_or_both_segments(spark):
-    base = 0x0123456789ABCDEF
-    flips = {1: 0, 2: 0b11, 3: 1 << 40 | 1, 4: 0b11 << 50, 5: 0b111 << 20}
-    rows = [(base ^ f, i) for i, f in flips.items()]
-    links = simhash.near_links(spark.createDataFrame(rows, "fingerprint long, id long")).collect()
-    assert {i for r in links for i in r} == {1, 2, 3, 4}
+def test_links_equal_brute_force_for_any_number_of_segments(spark):
+    rng = np.random.default_rng(8)
+    prints = {0, 1 << 63, 0b11 << 31, 0b111 << 20, (1 << 64) - 1}
+    for base in (0x0123456789ABCDEF, 0xF0F0F0F0F0F0F0F0):
+        for _ in range(60):
+            prints.add(base ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(4), replace=False)))
+    ids = dict(enumerate(sorted(prints)))
+    rows = [(p - (1 << 64) if p >> 63 else p, i) for i, p in ids.items()]
+    table = spark.createDataFrame(rows, "fingerprint long, id long")
+    for max_bits, segments in ((0, 2), (1, 2), (2, 1), (2, 2), (2, 3), (2, 5), (3, 2)):
+        want = sorted((a, b) for a in ids for b in ids if a < b and (ids[a] ^ ids[b]).bit_count() <= max_bits)
+        assert sorted(map(tuple, simhash.near_links(table, max_bits, segments).collect())) == want
+
+
+def test_more_segments_need_smaller_balls():
+    assert [len(ball) for _, ball in simhash.segment_balls(2, 2)] == [33, 1]
+    assert [len(ball) for _, ball in simhash.segment_balls(2, 4)] == [1, 1, 1]
+    assert [len(ball) for _, ball in simhash.segment_balls(0, 2)] == [1]
