@@ -40,7 +40,6 @@ _PIECE = (
     f"|{_WITHIN}{{0,{LONG_CHARS}}}?[^{SPACE}{_ENDS}]{{8}}(?=[{SPACE}])"
     f"|{_WITHIN}{{1,{LONG_CHARS}}})[{_ENDS}{SPACE}]*"
 )
-_SKETCH = "array<struct<n:int,v:bigint>>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -64,18 +63,24 @@ def _build(digests: str, cells: int) -> str:
 
 
 def sketch(digests: str) -> Column:
-    """The fingerprint of the text whose paragraph digests are in column ``digests``."""
-    return F.expr(_build(digests, CELLS))
+    """The fingerprint of the text whose paragraph digests are in column ``digests``: the cells' counts n and values v.
+
+    Two plain arrays take a third of the space of an array of cells when fingerprints are shuffled.
+    """
+    return F.expr(f"transform(array({_build(digests, CELLS)}), s -> named_struct('n', s.n, 'v', s.v))[0]")
+
+
+def _cells(fingerprint: str) -> str:
+    return f"zip_with({fingerprint}.n, {fingerprint}.v, (n, v) -> named_struct('n', n, 'v', v))"
 
 
-def as_text(cells: Column) -> Column:
-    """A sketch as hexadecimal text: for each cell two digits of its count and sixteen of its digests."""
+def as_text(fingerprint: Column) -> Column:
+    """A fingerprint as hexadecimal text: for each cell two digits of its count and sixteen of its value."""
     return F.array_join(
-        F.transform(
-            cells,
-            lambda c: F.lower(
-                F.concat(F.lpad(F.hex(c["n"].bitwiseAND(F.lit(255))), 2, "0"), F.lpad(F.hex(c["v"]), 16, "0"))
-            ),
+        F.zip_with(
+            fingerprint["n"],
+            fingerprint["v"],
+            lambda n, v: F.lower(F.concat(F.lpad(F.hex(n.bitwiseAND(F.lit(255))), 2, "0"), F.lpad(F.hex(v), 16, "0"))),
         ),
         "",
     )
@@ -111,7 +116,7 @@ def likeness(pairs: DataFrame, *keys: str) -> DataFrame:
     first = pairs.select(
         *keys,
         F.size("old").alias("n_old"),
-        F.expr(_peel("old_sketch", "new_sketch", CELLS)).alias("diff"),
+        F.expr(_peel(_cells("old_sketch"), _cells("new_sketch"), CELLS)).alias("diff"),
         "old",
         "new",
     )
