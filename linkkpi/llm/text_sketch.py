@@ -92,14 +92,16 @@ def _peel(old: str, new: str, cells: int) -> str:
     Gives struct(gone, come), the numbers of digests only in the old and only in
     the new version, or null if the sketch gets stuck.
     """
-    lone = "abs(c.n) = 1 AND (c.v & 65535) = (xxhash64(c.v & -65536L) & 65535)"
+    # several digests can look like one: its check bits and its place among the cells must both be right
+    lone = f"""abs(c.n) = 1 AND (shiftright(c.v, 16 * (1 + i div {cells})) & {cells - 1}) = i % {cells}
+        AND (c.v & 65535) = (xxhash64(c.v & -65536L) & 65535)"""
     left = f"""transform(s.cells, (c, i) -> aggregate(filter(s.lone, p ->
         (shiftright(p.v, 16 * (1 + i div {cells})) & {cells - 1}) = i % {cells}), c,
         (x, p) -> named_struct('n', x.n - p.n, 'v', x.v ^ p.v)))"""
-    step = f"""named_struct('cells', t.cells, 'lone', array_distinct(filter(t.cells, c -> {lone})),
+    step = f"""named_struct('cells', t.cells, 'lone', array_distinct(filter(t.cells, (c, i) -> {lone})),
         'gone', s.gone + size(filter(s.lone, p -> p.n = 1)), 'come', s.come + size(filter(s.lone, p -> p.n = -1)))"""
     start = f"""transform(array(zip_with({old}, {new}, (a, b) -> named_struct('n', a.n - b.n, 'v', a.v ^ b.v))), d ->
-        named_struct('cells', d, 'lone', array_distinct(filter(d, c -> {lone})), 'gone', 0, 'come', 0))[0]"""
+        named_struct('cells', d, 'lone', array_distinct(filter(d, (c, i) -> {lone})), 'gone', 0, 'come', 0))[0]"""
     return f"""aggregate(sequence(1, {TURNS}), {start}, (s, turn) -> IF(size(s.lone) = 0, s,
         transform(array(named_struct('cells', {left})), t -> {step})[0]),
         s -> IF(exists(s.cells, c -> c.n != 0 OR c.v != 0), NULL, named_struct('gone', s.gone, 'come', s.come)))"""
@@ -132,7 +134,9 @@ def likeness(pairs: DataFrame, *keys: str) -> DataFrame:
             F.collect_list(F.expr("IF(d.side = 2, d.v, NULL)")).alias("new"),
         )
     )
-    tries = [_peel(_build("old", n), _build("new", n), n) for n in LARGER]
+    # more digests gone or come than there are means that several were taken for one
+    sound = "d -> d.gone <= size(old) AND d.come <= size(new)"
+    tries = [f"get(filter(array({_peel(_build('old', n), _build('new', n), n)}), {sound}), 0)" for n in LARGER]
     # two digests that share their cells in every size can't be told apart by a sketch
     exact = "named_struct('gone', size(array_except(old, new)), 'come', size(array_except(new, old)))"
     found = dealt.withColumn("diff", F.expr(f"coalesce(diff, {', '.join(tries)}, {exact})"))
