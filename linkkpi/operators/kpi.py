@@ -2,10 +2,10 @@
 
 ``link_join`` is the literal many-to-many equi-join of RF and radio facts.
 ``kpi_hourly`` computes the same maxima without materialising that join:
-``MAX`` ignores duplicates, so each side is first reduced to one row per join
-key (RF per join key and type), and the reduced sides join one-to-one.  Both
-reductions shuffle on the four join keys only, so the join that follows needs
-no further exchange; repeated rows and files landed twice never multiply.
+``MAX`` ignores duplicates, so the radio side is first reduced to one row per
+join key.  Each RF row then finds one partner at most, and repeated rows and
+files landed twice never multiply.  Both sides shuffle on the four join keys
+only, so the join that follows needs no further exchange.
 
 ``kpi_daily`` is derived from the hourly rows: the daily maxima are the
 maxima of the hourly maxima, and the deviation is recomputed from them (the
@@ -52,11 +52,10 @@ def link_join(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
 
 
 def reduced_link_join(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
-    """Join keys with a partner on both sides, one row per (join key, RF NeType).
+    """RF rows whose join key has a radio partner, each once, with the greatest MaxRxLevel of the key.
 
-    Carries the greatest RFInputPower of that key and type and the greatest
-    MaxRxLevel of that key: exactly the maxima the full join would give for
-    each group that contains the key.
+    Their maxima are those of the full join, for every group of whole keys and RF types.
+    RF rows are not reduced: that would hold them in memory twice more, and hardly any share key and type.
     """
     keys = list(JOIN_KEYS)
     radio = (
@@ -64,12 +63,7 @@ def reduced_link_join(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(F.max("MaxRxLevel").alias("MaxRxLevel"))
     )
-    rf = (
-        _keys_present(rf_facts.select(*keys, "NeType", "RFInputPower"))
-        .repartition(*keys)
-        .groupBy(*keys, "NeType")
-        .agg(F.max("RFInputPower").alias("RFInputPower"))
-    )
+    rf = _keys_present(rf_facts.select(*keys, "NeType", "RFInputPower")).repartition(*keys)
     return rf.join(radio, keys, "inner")
 
 

@@ -62,6 +62,19 @@ def test_kpi_join_needs_no_shuffle_after_reduction(spark, tiny_tables):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan is not None
     assert static.count("Exchange hashpartitioning") == 2
+    # only the radio side is aggregated: the RF rows are held in no table of their own
+    lines = static.splitlines()
+    assert not [x for x in lines if "Aggregate" in x and "RFInputPower" in x]
+    assert [x for x in lines if "Aggregate" in x and "MaxRxLevel" in x]
+
+
+def test_repeated_rows_leave_the_kpis_as_they_are(spark, tiny_tables):
+    from linkkpi.operators.kpi import kpi_hourly
+
+    rf = facts(classify(readings(spark, tiny_tables, RF), RF), RF)
+    radio = facts(classify(readings(spark, tiny_tables, RADIO), RADIO), RADIO)
+    once = kpi_hourly(rf, radio).collect()
+    assert once and sorted(map(str, kpi_hourly(rf.union(rf), radio.union(radio)).collect())) == sorted(map(str, once))
 
 
 def test_refresh_reads_only_touched_days(spark, tiny_tables, work_dir):
