@@ -57,9 +57,13 @@ def paragraph_digests(text: Column) -> Column:
 
 def _build(digests: str, cells: int) -> str:
     """Sketch of an array of digests, as a SQL expression."""
-    return f"""transform(sequence(0, {3 * cells - 1}), c -> transform(array(filter({digests}, v ->
-        (shiftright(v, 16 * (1 + c div {cells})) & {cells - 1}) = c % {cells})), held ->
+    subtables = [
+        f"""transform(sequence(0L, {cells - 1}L), c -> transform(array(filter({digests}, v ->
+        (shiftright(v, {shift}) & {cells - 1}L) = c)), held ->
         struct(size(held) AS n, aggregate(held, 0L, (x, v) -> x ^ v) AS v))[0])"""
+        for shift in (16, 32, 48)
+    ]
+    return f"concat({', '.join(subtables)})"
 
 
 def sketch(digests: str) -> Column:
