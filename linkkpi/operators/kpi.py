@@ -60,6 +60,8 @@ def reduced_link_join(rf_facts: DataFrame, radio_facts: DataFrame) -> DataFrame:
     keys = list(JOIN_KEYS)
     radio = (
         _keys_present(radio_facts.select(*keys, "MaxRxLevel"))
+        # shuffled first, as a task that reads a large part of the facts can't hold all of its keys
+        .repartition(*keys)
         .groupBy(*keys)
         .agg(F.max("MaxRxLevel").alias("MaxRxLevel"))
     )
