@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkkpi.operators.components import components
@@ -159,20 +159,17 @@ def _all_down(spells: DataFrame, members: DataFrame, keys: list[str]) -> DataFra
     )
 
 
-def _node(at: str, terminal: Column, name: str) -> Column:
-    """A point of the network at a time; elements come before terminals, so they name what they are part of."""
-    return F.struct(F.col(at).alias("at"), terminal.alias("terminal"), F.col(name).alias("name"))
-
-
 def outage_reach(links: DataFrame, outages: DataFrame) -> DataFrame:
     """The stretches of time in which link outages cut an element off from the main part of its island.
 
     ``links`` is as ``radio_links`` gives it; ``outages`` has element, Object, started and recovered.  The
     main part is the connected part with most elements, or of those the one with the smallest name.
 
-    An element and a terminal are joined while one of its links to the terminal is up; the terminal's owner
-    is joined to it while any link to it is up.  Joins that hold for a whole day are merged once for that
-    day.  Each moment at which something changes then looks only at the joins that fail on its day.
+    While one of an element's links to a terminal is up, the element is joined to the terminal's first owner;
+    any other owners are joined to the first while any link to the terminal is up.  Joins that hold for a
+    whole day are merged once for that day.  Each moment at which something changes then looks only at the
+    joins that fail on its day.  As there is a row for each of them and moment, elements go by numbers, in
+    the order of their names.
     """
     links = saved(links, "links")
     placed = saved(islands(saved(link_ends(links), "link-ends")).where("size > 1"), "islands")
@@ -180,17 +177,22 @@ def outage_reach(links: DataFrame, outages: DataFrame) -> DataFrame:
     to_end = links.where("FarEndTID != ''").select("element", "Object", F.col("FarEndTID").alias("end")).distinct()
     to_end = saved(to_end.join(owners, "end", "left_semi"), "far-ends")
     reaching = to_end.select("element", "end").distinct()
+    first = owners.groupBy("end").agg(F.min("element").alias("first"))
+    others = owners.join(reaching, "end", "left_semi").join(first, "end").where("element != first").select("element", "end")
 
     spells = to_end.join(outages, ["element", "Object"]).withColumnsRenamed({"started": "start", "recovered": "stop"})
     far_down = saved(_all_down(spells, to_end, ["element", "end"]), "down")
-    owner_down = _all_down(far_down, reaching, ["end"]).join(owners, "end")
-    tie = ["element", "end", "owner"]
-    ties = reaching.withColumn("owner", F.lit(False)).unionByName(
-        owners.join(reaching, "end", "left_semi").withColumn("owner", F.lit(True))
-    )
-    ties = saved(ties.join(placed.select("element", "island"), "element"), "ties")
-    down = far_down.withColumn("owner", F.lit(False)).unionByName(owner_down.withColumn("owner", F.lit(True)))
-    down = saved(down.join(placed.select("element", "island"), "element"), "ties-down")
+    others_down = _all_down(far_down, reaching, ["end"]).join(others, "end")
+
+    numbers = saved(placed.select("element").orderBy("element").withColumn("n", F.monotonically_increasing_id()), "numbers")
+    elements = placed.join(numbers.toDF("element", "a"), "element").join(numbers.toDF("island", "i"), "island")
+    elements = saved(elements.select("element", "a", F.col("i").alias("island")), "elements")
+    ties = reaching.withColumn("owner", F.lit(False)).unionByName(others.withColumn("owner", F.lit(True)))
+    ties = ties.join(first, "end").join(elements, "element").join(numbers.toDF("first", "b"), "first")
+    ties = saved(ties.withColumn("tie", F.monotonically_increasing_id()), "ties")
+    down = far_down.withColumn("owner", F.lit(False)).unionByName(others_down.withColumn("owner", F.lit(True)))
+    down = saved(down.join(ties, ["element", "end", "owner"]).select("tie", "island", "start", "stop"), "ties-down")
+    ties = ties.where("a != b").select("tie", "island", "a", "b")
 
     # nothing changes after the last moment, so what is down then stays down
     last = F.lit(down.agg(F.max(F.greatest("start", "stop"))).first()[0]).cast("timestamp_ntz")
@@ -214,43 +216,31 @@ def outage_reach(links: DataFrame, outages: DataFrame) -> DataFrame:
     keys = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("key")
     days = pieces.select("island", "day").distinct().select("*", keys)
 
-    def each_day(rows: DataFrame, *spread_by: str) -> DataFrame:
-        key = F.pmod(F.xxhash64(*spread_by), F.lit(SPREAD)).cast("int")
+    def each_day(rows: DataFrame, spread_by: str) -> DataFrame:
+        key = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int")
         return rows.withColumn("key", key).join(days, ["island", "key"]).drop("key")
 
-    no, yes = F.lit(False), F.lit(True)
-    holding = each_day(ties, *tie).join(pieces, [*tie, "day"], "left_anti")
-    merged = saved(components(holding.select(_node("day", no, "element").alias("a"), _node("day", yes, "end").alias("b"))), "merged")
-
-    def group_of(rows: DataFrame, node: Column, name: str) -> DataFrame:
-        """``rows`` with the name and kind of what ``node`` is merged into on its day."""
-        found = merged.select(F.col("node").alias("_node"), F.col("component").alias("_group"))
-        rows = rows.withColumn("_node", node).join(found, "_node", "left")
-        return rows.withColumn(name, F.coalesce("_group", "_node")).drop("_node", "_group")
-
-    failing = pieces.select(*tie, "island", "day").distinct()
-    failing = group_of(group_of(failing, _node("day", no, "element"), "ga"), _node("day", yes, "end"), "gb")
-    up = (
-        failing.join(moments, ["island", "day"])
-        .join(pieces.select(*tie, "day", "start", "stop"), [*tie, "day"])
-        .groupBy(*tie, "at", "ga", "gb")
-        .agg(F.bool_or(F.expr("start <= at AND at < stop")).alias("is_down"))
-        .where("NOT is_down")
-    )
+    holding = each_day(ties, "tie").join(pieces, ["tie", "day"], "left_anti")
+    merged = saved(components(holding.select("day", "a", "b"), "day"), "merged")
 
-    def at_moment(group: str) -> Column:
-        return _node("at", F.col(f"{group}.terminal"), f"{group}.name")
+    def group_of(rows: DataFrame, node: str, name: str) -> DataFrame:
+        """``rows`` with the number of what ``node`` is merged into on its day."""
+        found = merged.select("day", F.col("node").alias(node), F.col("component").alias("_group"))
+        return rows.join(found, ["day", node], "left").withColumn(name, F.coalesce("_group", node)).drop("_group")
 
-    joined = components(up.select(at_moment("ga").alias("a"), at_moment("gb").alias("b")))
+    # a join's failures of one day are few
+    failing = pieces.groupBy("tie", "day").agg(F.collect_list(F.struct("start", "stop")).alias("failures"))
+    failing = group_of(group_of(failing.join(ties, "tie"), "a", "ga"), "b", "gb").where("ga != gb")
+    up = failing.join(moments, ["island", "day"]).where("NOT exists(failures, f -> f.start <= at AND at < f.stop)")
+    joined = components(up.select("at", F.col("ga").alias("a"), F.col("gb").alias("b")), "at")
 
-    members = saved(group_of(each_day(placed, "element"), _node("day", no, "element"), "group"), "members")
+    members = saved(group_of(each_day(elements, "a"), "a", "group"), "members")
     parts = (
         members.groupBy("island", "day", "group")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("element").alias("least"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("a").alias("least"))
         .join(moments, ["island", "day"])
-        .withColumn("node", at_moment("group"))
-        .join(joined, "node", "left")
-        .withColumn("part", F.coalesce("component", "node"))
+        .join(joined.withColumnRenamed("node", "group"), ["at", "group"], "left")
+        .withColumn("part", F.coalesce("component", "group"))
     )
     parts = saved(parts.select("island", "day", "at", "next", "group", "part", "n", "least"), "parts")
     main = (

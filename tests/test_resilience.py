@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from linkkpi.operators import resilience
+from linkkpi.operators.components import components
 from linkkpi.operators.resilience import outage_reach, radio_links, single_points_of_failure
 
 START = dt.datetime(2026, 5, 1, 20)
@@ -99,6 +101,30 @@ def test_cut_off_elements_equal_brute_force(spark):
     assert outage_reach(links, table.limit(0)).collect() == []
 
 
+def test_a_failing_hop_gives_one_link_for_each_moment(spark, monkeypatch):
+    hops = spark.createDataFrame([(f"n{i}", "x", f"N{i}", f"N{i + 1}") for i in range(6)], LINKS)
+    hour = [dt.datetime(2026, 5, 1, i) for i in range(12)]
+    outages = [(f"n{i}", "x", hour[2 * i + 1], hour[2 * i + 2]) for i in range(5)]
+    table = spark.createDataFrame(outages, "element string, Object string, started timestamp_ntz, recovered timestamp_ntz")
+    given = []
+
+    def counted(links, *within):
+        given.append(links.count())
+        return components(links, *within)
+
+    monkeypatch.setattr(resilience, "components", counted)
+    assert outage_reach(hops, table).count() == 9
+    # five hops fail one after the other: five are up when one recovers, which is when none fails, else four
+    moments = len({at for row in outages for at in row[2:]})
+    assert given[-1] == moments // 2 * (5 + 4)
+
+
+def test_components_within_graphs_of_their_own(spark):
+    links = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (2, 2, 3), (2, 4, 4)], "at int, a long, b long")
+    found = {tuple(r) for r in components(links, "at").select("at", "node", "component").collect()}
+    assert found == {(1, 1, 1), (1, 2, 1), (1, 3, 1), (2, 2, 2), (2, 3, 2)}
+
+
 def test_links_take_the_name_of_their_element(spark):
     facts = spark.createDataFrame([("a", "x", "A", "B"), ("A ", "x", "A", "B")], "NeAlias string, Object string, TID string, FarEndTID string")
     register = spark.createDataFrame([("a", "a"), ("A ", "a")], "NeAlias string, element string")
