@@ -79,6 +79,8 @@ KPI_CHANGE_SCHEMA = (
 CATALOG = "catalog.json"
 # Between the id of a set of deliveries and that of one of them.
 OF_SET = "@"
+# Days that a task writes at once.  Spark sorts only the rows of further ones, so a month's rows are never spilled for a sort.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "32"
 
 
 class Part(NamedTuple):
@@ -110,6 +112,8 @@ class Store:
         self.spark, self.root = spark, root.rstrip("/")
         self._draft: list[Part] | None = None
         self._lock = threading.Lock()
+        if spark.conf.get(OPEN_FILES[0], "0") == "0":
+            spark.conf.set(*OPEN_FILES)
 
     # -- the catalog ----------------------------------------------------------
 

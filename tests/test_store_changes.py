@@ -173,3 +173,16 @@ def test_merged_tables_hold_the_inbox_facts(spark, data_root, table_set):
     merged = jobs.fact_store_compaction_job(spark, path).collect()
     assert sorted((r["feed"], r["event_date"], r["fact_rows"], r["deliveries"], round(r["level_sum"], 6)) for r in merged) == want
     assert all(r["files_after"] == 1 <= r["deliveries"] <= r["files_before"] <= r["fact_rows"] for r in merged)
+
+
+def test_writes_keep_a_month_of_days_open_unless_told_otherwise(spark, work_dir):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    try:
+        spark.conf.unset(setting)
+        Store(spark, work_dir)
+        assert int(spark.conf.get(setting)) > 31
+        spark.conf.set(setting, "5")
+        Store(spark, work_dir)
+        assert spark.conf.get(setting) == "5"
+    finally:
+        spark.conf.unset(setting)
