@@ -74,7 +74,11 @@ def classified_lines(deliveries_with_status: DataFrame, feed: Feed, lines: DataF
     NULL field then only means the file has no such column.
     """
     of_feed = (F.col("status") == "loaded") & (F.col("feed") == feed.name)
-    data = data_lines(deliveries_with_status.where(of_feed)) if lines is None else with_fields(lines.where(of_feed))
+    if lines is None:
+        # one task may read thousands of files, so they are dealt out before they are cut into lines
+        data = data_lines(deliveries_with_status.where(of_feed).repartition("file_id"))
+    else:
+        data = with_fields(lines.where(of_feed))
     readings = readings_from_lines(data, feed)
     return classify(readings, feed, nulls_are_short_rows=False, first_reason=F.col("_line_reason"))
 
@@ -191,7 +195,7 @@ def _load(
             )
             run_together(
                 *[
-                    (lambda f=feed: store.write_facts(facts(per_feed[f.name], f, LINE_LINEAGE), f, load_id, apart))
+                    (lambda f=feed: store.write_facts(facts(per_feed[f.name], f, LINE_LINEAGE), f, load_id, apart, gather=not apart))
                     for feed in FEEDS
                 ],
                 lambda: store.write_line_rejects(rejected_lines, load_id, apart),

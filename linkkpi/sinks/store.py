@@ -246,13 +246,18 @@ class Store:
         new = self.write_parts(rows.withColumn("part", F.lit("merged")), old[0].table, by_day)
         return [p._replace(loads=tuple(sorted(loads[p.day]))) for p in new]
 
-    def write_facts(self, facts: DataFrame, feed: Feed, load_id: str, apart: bool = False) -> None:
-        """Store one load's fact rows (any lineage columns they lack are NULL)."""
+    def write_facts(self, facts: DataFrame, feed: Feed, load_id: str, apart: bool = False, gather: bool = False) -> None:
+        """Store one load's fact rows (any lineage columns they lack are NULL).
+
+        With ``gather``, the rows that many tasks have for a day are brought together first and make few files.
+        """
         table, schema = fact_table(feed)
         df = facts.withColumn("event_date", event_date("DateTime_Key"))
         for field in StructType.fromDDL(schema).fields:
             if field.name not in df.columns:
                 df = df.withColumn(field.name, F.lit(None).cast(field.dataType))
+        if gather:
+            df = df.hint("rebalance", "event_date")
         self._write_load(df, table, schema, load_id, by_day=True, apart=apart)
 
     def write_reading_rejects(self, rejected: DataFrame, feed: Feed, load_id: str) -> None:

@@ -7,10 +7,11 @@ import pytest
 from linkkpi.feeds import RADIO, RF
 from linkkpi.operators.facts import classify, facts
 from linkkpi.plans import jobs
-from linkkpi.plans.load import load_readings
+from linkkpi.plans.load import classified_lines, load_deliveries, load_readings
 from linkkpi.plans.refresh import refresh_days
-from linkkpi.sinks.store import Store
-from linkkpi.sources.tables import readings
+from linkkpi.sinks.store import Store, fact_table
+from linkkpi.sources.inbox import with_status
+from linkkpi.sources.tables import deliveries, readings
 
 
 def plan_text(df) -> str:
@@ -99,6 +100,16 @@ def test_file_lines_do_not_carry_the_body(spark, tiny_tables):
     assert "body#" not in generate
 
 
+def test_files_are_dealt_out_before_they_are_cut_into_lines(spark, tiny_tables, work_dir):
+    """One task reads the whole table of files; the lines of each day still end up in one file."""
+    arrived = deliveries(spark, tiny_tables)
+    for feed in (RADIO, RF):
+        text = plan_text(classified_lines(with_status(arrived), feed))
+        assert text.index("Generate posexplode") < text.index("Exchange hashpartitioning(file_id")
+    store = Store(spark, work_dir)
+    load_deliveries(arrived, store, "inbox")
+    for feed in (RADIO, RF):
+        assert len(store.facts(feed).inputFiles()) == len(store.parts(fact_table(feed)[0]))
 
 
 def test_building_a_frame_starts_no_job(spark, tiny_tables):
