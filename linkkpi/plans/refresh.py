@@ -74,6 +74,8 @@ def load_arrivals(deliveries: DataFrame, store: Store) -> None:
     a date whole or not at all.  A run that stopped midway is resumed by running it again;
     it passes over the dates that are complete.
     """
+    # stored in many parts once, as every date reads the files again
+    deliveries = saved(deliveries.repartition("file_id"), "arrivals")
     arrived = F.to_date("arrived_at")
     dates = sorted(r[0] for r in deliveries.select(arrived).distinct().collect())  # at most the days of the calendar
     for date in dates:

@@ -49,10 +49,11 @@ FIRST_LINE = "^" + BYTE_ORDER_MARK + "?([^\r\n]*)"
 def header_fields(body: Column | str = "body") -> Column:
     """The header line of a body split on every ','.
 
-    Only the first line is matched, so the cost does not grow with the body.
+    The first line is cut off before it is matched, as a pattern would first copy the whole body.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.split(F.regexp_extract(body, FIRST_LINE, 1), ",")
+    first = F.substring_index(F.substring_index(body, "\n", 1), "\r", 1)
+    return F.split(F.regexp_extract(first, FIRST_LINE, 1), ",")
 
 
 def _required(feed_col: Column) -> Column:
@@ -63,7 +64,7 @@ def _required(feed_col: Column) -> Column:
 
 def missing_columns(header: Column, feed_col: Column) -> Column:
     """Required names of the feed absent from the header, in declaration order."""
-    return F.filter(_required(feed_col), lambda c: ~F.array_contains(header, c))
+    return F.array_except(_required(feed_col), header)  # a lambda would find the header anew for each name
 
 
 def route(deliveries: DataFrame) -> DataFrame:

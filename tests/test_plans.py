@@ -100,6 +100,11 @@ def test_file_lines_do_not_carry_the_body(spark, tiny_tables):
     assert "body#" not in generate
 
 
+def test_header_is_found_once_for_all_its_required_columns(spark, tiny_tables):
+    text = plan_text(jobs.feed_validate_job(spark, tiny_tables))
+    assert "regexp_extract(substring_index(" in text and "lambda" not in text
+
+
 def test_files_are_dealt_out_before_they_are_cut_into_lines(spark, tiny_tables, work_dir):
     """One task reads the whole table of files; the lines of each day still end up in one file."""
     arrived = deliveries(spark, tiny_tables)
