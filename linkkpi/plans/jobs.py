@@ -412,7 +412,7 @@ def redelivery_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame
     Returns the hourly KPIs over the facts then in place, with the number of reading pairs behind each.
     """
     store = _built_store(spark, tables_dir, "corrections")
-    arrived = deliveries(spark, tables_dir)
+    arrived = saved(deliveries(spark, tables_dir).repartition("file_id"), "arrivals")  # in many parts, as both loads read it
     repeats = saved(repeat_flags(arrived, store.loads()).filter("repeat").select("file_id"), "repeats")
     load_corrections(arrived.join(repeats, "file_id", "left_anti"), store, INBOX_LOAD)
     load_corrections(arrived.join(repeats, "file_id", "left_semi"), store, REDELIVERED_LOAD)
